@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Split after every non-letter, so each piece starts where a word letter may begin.
-_AFTER_NON_LETTER = r"(?<=\P{L})"
+# A private-use character marks word starts for initcap, which only splits on spaces.
+_MARK = "\ue000"
 
 
 def trim_space(col: Column) -> Column:
@@ -23,10 +23,12 @@ def title_case(col: Column) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter, lower-case the rest.
 
     Unicode-aware: ``'étage nord'`` becomes ``'Étage Nord'`` and ``'zone_b'`` becomes
-    ``'Zone_B'``. Built from split/transform/initcap so it stays a native expression.
+    ``'Zone_B'``. ``initcap`` starts words only after spaces, so a marker and a space
+    are inserted after every non-letter, the text is title-cased, and the markers are
+    removed again; all native string functions, no per-element lambda.
     """
-    pieces = F.split(F.lower(col), _AFTER_NON_LETTER)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    marked = F.regexp_replace(col, r"(\P{L})", "$1" + _MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
 
 
 def normalize_location(col: Column) -> Column:

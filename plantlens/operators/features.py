@@ -43,13 +43,14 @@ def comfort_index(df: DataFrame, temp: str = "temperature_celsius", humidity: st
     return df.withColumn("comfort_index", sn.comfort_index(F.col(temp), F.col(humidity)))
 
 
-def minmax_normalize(df: DataFrame, cols: list[str]) -> DataFrame:
+def minmax_normalize(df: DataFrame, cols: list[str], bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_normalized`` = (x - min) / (max - min) over the whole table.
 
     The bounds come from one global aggregate (a one-row result) crossed onto every row,
     which Spark broadcasts; a constant column gives null instead of a division error.
+    ``bounds_from`` takes the bounds from another table with the same extremes.
     """
-    bounds = df.agg(*[e for c in cols for e in (F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"))])
+    bounds = (bounds_from if bounds_from is not None else df).agg(*[e for c in cols for e in (F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"))])
     joined = df.crossJoin(F.broadcast(bounds))
     for c in cols:
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")

@@ -135,3 +135,62 @@ def carry_backward(numbered: DataFrame, key: str, cols: list[str], suffix: str =
 
 def drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(POS, BLK, HOME)
+
+
+def largest_series(df: DataFrame, key: str) -> int:
+    """Rows of the largest series (one small aggregate)."""
+    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    return int(top or 0)
+
+
+class Layout:
+    """How a per-series computation is partitioned.
+
+    ``blocked`` is decided from a measured bound: when no series has more than
+    ``block_rows`` rows, a window per series is already balanced and is used as is
+    (one shuffle). Beyond that bound the series are cut into position blocks. Both
+    layouts give identical results; ``blocked`` can also be forced by the caller.
+    """
+
+    def __init__(self, df: DataFrame, key: str, order: list[str], block_rows: int = DEFAULT_BLOCK_ROWS,
+                 blocked: bool | None = None):
+        self.key, self.order, self.block_rows = key, list(order), block_rows
+        self.blocked = largest_series(df, key) > block_rows if blocked is None else blocked
+        if self.blocked:
+            self.df = number_rows(df, key, self.order, block_rows)
+        else:
+            self.df = df.withColumn(POS, F.row_number().over(Window.partitionBy(key).orderBy(*self.order)))
+
+    def window(self) -> Window:
+        if self.blocked:
+            return Window.partitionBy(self.key, BLK).orderBy(POS)
+        return Window.partitionBy(self.key).orderBy(*self.order)
+
+    def frame(self, back: int, ahead: int) -> Window:
+        return self.window().rowsBetween(-back, ahead)
+
+    def framed(self, back: int, ahead: int, columns: dict[str, Column], df: DataFrame | None = None) -> DataFrame:
+        """Evaluate window expressions (built on ``frame``/``window``) over every row."""
+        src = self.df if df is None else df
+        if not self.blocked:
+            return src.select("*", *[e.alias(n) for n, e in columns.items()])
+        return framed(src, self.key, back, ahead, columns, self.block_rows)
+
+    def carry_forward(self, df: DataFrame, cols: list[str], suffix: str) -> DataFrame:
+        if self.blocked:
+            return carry_forward(df, self.key, cols, suffix)
+        w = Window.partitionBy(self.key).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"{c}{suffix}") for c in cols])
+
+    def carry_backward(self, df: DataFrame, cols: list[str], suffix: str) -> DataFrame:
+        if self.blocked:
+            return carry_backward(df, self.key, cols, suffix)
+        desc = [F.col(c).desc() for c in self.order]
+        w = Window.partitionBy(self.key).orderBy(*desc).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"{c}{suffix}") for c in cols])
+
+    def series_rows(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the row count of each row's series."""
+        if self.blocked:
+            return df.join(df.groupBy(self.key).agg(F.count(F.lit(1)).alias(name)), self.key)
+        return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(self.key)))

@@ -1,8 +1,8 @@
 """Per-sensor ordered computations: rolling and centred means, stuck-value runs, gap
 filling, replay of the stream rules and fixed-interval resampling.
 
-All of them go through ``plantlens.operators.sequence`` so that no window is
-partitioned by sensor alone; see that module for why.
+Each computation runs on a ``sequence.Layout``: a plain window per sensor while no
+sensor exceeds the block size, position blocks beyond it, with identical results.
 """
 
 from __future__ import annotations
@@ -17,32 +17,38 @@ DEFAULT_KEY = "sensor_id"
 DEFAULT_ORDER = ["timestamp"]
 
 
+def _layout(df: DataFrame, key: str, order: list[str] | None, block_rows: int, blocked: bool | None) -> seq.Layout:
+    return seq.Layout(df, key, order or DEFAULT_ORDER, block_rows, blocked)
+
+
 def rolling_mean(df: DataFrame, cols: dict[str, str], n: int = 24, key: str = DEFAULT_KEY,
-                 order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS,
+                 blocked: bool | None = None) -> DataFrame:
     """Trailing mean over each row and the ``n - 1`` rows before it in its series.
 
     ``cols`` maps input columns to output names. Nulls are skipped; an all-null window
     gives null. Windows never mix series.
     """
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
-    w = seq.frame_window(key, n - 1, 0)
-    out = seq.framed(numbered, key, n - 1, 0, {name: F.avg(c).over(w) for c, name in cols.items()}, block_rows)
-    return seq.drop_internal(out)
+    lay = _layout(df, key, order, block_rows, blocked)
+    w = lay.frame(n - 1, 0)
+    return seq.drop_internal(lay.framed(n - 1, 0, {name: F.avg(c).over(w) for c, name in cols.items()}))
 
 
 def centered_trend(df: DataFrame, col: str, name: str, n: int = 24, key: str = DEFAULT_KEY,
-                   order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS,
+                   blocked: bool | None = None) -> DataFrame:
     """Centred mean over positions i - n/2 .. i + n/2 - 1; null unless all n values exist."""
     back, ahead = n // 2, n - n // 2 - 1
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
-    w = seq.frame_window(key, back, ahead)
+    lay = _layout(df, key, order, block_rows, blocked)
+    w = lay.frame(back, ahead)
     expr = F.when(F.count(col).over(w) == n, F.avg(col).over(w))
-    return seq.drop_internal(seq.framed(numbered, key, back, ahead, {name: expr}, block_rows))
+    return seq.drop_internal(lay.framed(back, ahead, {name: expr}))
 
 
 def flag_flatlines(df: DataFrame, col: str = "temperature_celsius", min_repeats: int = 6,
                    key: str = DEFAULT_KEY, order: list[str] | None = None,
-                   block_rows: int = seq.DEFAULT_BLOCK_ROWS, flag: str = "maintenance_flag") -> DataFrame:
+                   block_rows: int = seq.DEFAULT_BLOCK_ROWS, flag: str = "maintenance_flag",
+                   blocked: bool | None = None) -> DataFrame:
     """Flag runs of at least ``min_repeats`` rows that equal their predecessor.
 
     A row repeats when its value and its predecessor's are non-null and equal. A run is
@@ -50,45 +56,45 @@ def flag_flatlines(df: DataFrame, col: str = "temperature_celsius", min_repeats:
     non-repeating rows around it. The first row of a plateau never repeats, so seven
     equal readings flag the last six.
     """
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
-    prev = F.lag(col, 1).over(seq.block_window(key))
+    lay = _layout(df, key, order, block_rows, blocked)
+    prev = F.lag(col, 1).over(lay.window())
     repeats = F.coalesce(F.col(col).isNotNull() & prev.isNotNull() & (F.col(col) == prev), F.lit(False))
-    marked = seq.framed(numbered, key, 1, 0, {"__repeat": repeats}, block_rows)
+    marked = lay.framed(1, 0, {"__repeat": repeats})
     marked = marked.withColumn("__brk", F.when(~F.col("__repeat"), F.col(seq.POS)))
-    marked = seq.carry_forward(marked, key, ["__brk"], "_last")
-    marked = seq.carry_backward(marked, key, ["__brk"], "_next")
+    marked = lay.carry_forward(marked, ["__brk"], "_last")
+    marked = lay.carry_backward(marked, ["__brk"], "_next")
     # A run that reaches the end of its series ends one past the last position.
-    ends = numbered.groupBy(key).agg((F.max(seq.POS) + 1).alias("__end"))
-    marked = marked.join(ends, key)
-    run_len = F.coalesce(F.col("__brk_next"), F.col("__end")) - F.col("__brk_last") - 1
+    marked = lay.series_rows(marked, "__rows")
+    run_len = F.coalesce(F.col("__brk_next"), F.col("__rows") + 1) - F.col("__brk_last") - 1
     out = marked.withColumn(flag, F.col("__repeat") & (run_len >= min_repeats))
-    return seq.drop_internal(out.drop("__repeat", "__brk", "__brk_last", "__brk_next", "__end"))
+    return seq.drop_internal(out.drop("__repeat", "__brk", "__brk_last", "__brk_next", "__rows"))
 
 
 def forward_fill(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: list[str] | None = None,
-                 block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                 block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool | None = None) -> DataFrame:
     """Carry each series' last known value forward into gaps; leading gaps stay null."""
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
-    carried = seq.carry_forward(numbered, key, cols, "__ff")
+    lay = _layout(df, key, order, block_rows, blocked)
+    carried = lay.carry_forward(lay.df, cols, "__ff")
     for c in cols:
         carried = carried.withColumn(c, F.col(f"{c}__ff")).drop(f"{c}__ff")
     return seq.drop_internal(carried)
 
 
 def interpolate(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: list[str] | None = None,
-                block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool | None = None) -> DataFrame:
     """Linear interpolation by row position inside each series.
 
     A gap between known values at positions a and b takes v_a + (v_b - v_a)(i - a)/(b - a).
     Leading gaps stay null; trailing gaps take the last known value.
     """
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
+    lay = _layout(df, key, order, block_rows, blocked)
+    numbered = lay.df
     points = {c: f"__pt_{c}" for c in cols}
     for c, p in points.items():
         numbered = numbered.withColumn(p, F.when(F.col(c).isNotNull(), F.struct(F.col(seq.POS).alias("p"), F.col(c).alias("v"))))
     pts = list(points.values())
-    out = seq.carry_forward(numbered, key, pts, "__a")
-    out = seq.carry_backward(out, key, pts, "__b")
+    out = lay.carry_forward(numbered, pts, "__a")
+    out = lay.carry_backward(out, pts, "__b")
     for c, p in points.items():
         a, b = F.col(f"{p}__a"), F.col(f"{p}__b")
         va, pa, vb, pb = a.getField("v"), a.getField("p"), b.getField("v"), b.getField("p")
@@ -116,14 +122,15 @@ def alert_list(mean_temp: Column, mean_humidity: Column) -> Column:
 
 def replay_monitor(df: DataFrame, n: int = 5, key: str = DEFAULT_KEY, order: list[str] | None = None,
                    temp: str = "temperature_celsius", humidity: str = "humidity_percent",
-                   pressure: str = "pressure_hpa", block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> DataFrame:
+                   pressure: str = "pressure_hpa", block_rows: int = seq.DEFAULT_BLOCK_ROWS,
+                   blocked: bool | None = None) -> DataFrame:
     """Batch replay of the stream monitor: last-n means per sensor and the rule hits."""
-    numbered = seq.number_rows(df, key, order or DEFAULT_ORDER, block_rows)
-    w = seq.frame_window(key, n - 1, 0)
-    out = seq.framed(numbered, key, n - 1, 0, {
+    lay = _layout(df, key, order, block_rows, blocked)
+    w = lay.frame(n - 1, 0)
+    out = lay.framed(n - 1, 0, {
         "__t": F.avg(temp).over(w), "__h": F.avg(humidity).over(w), "__p": F.avg(pressure).over(w),
         "window_size": F.count(F.lit(1)).over(w).cast("int"),
-    }, block_rows)
+    })
     out = out.select(
         "*",
         round_half_away(F.col("__t")).alias("avg_temperature"),

@@ -13,6 +13,7 @@ from plantlens.functions.numeric import nan_to_null
 from plantlens.operators import features as feat
 from plantlens.operators import quality as q
 from plantlens.operators import rollups as ru
+from plantlens.operators import sequence as seq
 from plantlens.operators import stats as st
 from plantlens.operators.cleaning import READING_COLUMNS, drop_exact_duplicates, nan_as_null, normalize_categories, union_by_name
 from plantlens.operators.impute import impute_cascade
@@ -71,9 +72,11 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
                    output: str | None = None, history: DataFrame | None = None) -> EtlResult:
     """Extract, clean, derive, fill, scale, roll up and export the wide readings.
 
-    Counters are gathered with ``observe`` while the processed readings are written, so
-    the processing log costs no extra pass. The processed readings are written once and
-    the rollups read that table, which also cuts the lineage before the aggregations.
+    Two written stages: the cleaned readings, then the processed readings. Writing the
+    cleaned table cuts the lineage, so the per-sensor passes of gap filling start from
+    a Parquet scan instead of repeating the de-duplication shuffle in every branch.
+    Counters come from ``observe`` on each written DataFrame, so the processing log
+    costs no extra pass; the rollups read the processed table.
     """
     cfg = config or EtlConfig()
     out = output or run_folder(spark, "sensor_etl")
@@ -83,34 +86,41 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
         sources.append(history)
     extracted = union_by_name(sources).select(*READING_COLUMNS)
 
-    obs_in = Observation("extract")
-    df = nan_as_null(extracted.observe(obs_in, F.count(F.lit(1)).alias("rows"),
-                                       *[F.count_if(F.col(m).isNull() | F.isnan(m)).alias(f"missing_{m}") for m in MEASURES]))
+    obs_in, obs_clean = Observation("extract"), Observation("clean")
+    df = nan_as_null(extracted.observe(obs_in, F.count(F.lit(1)).alias("rows")))
     steps = ["nan_to_null"]
     if cfg.normalize_categories:
         df, steps = normalize_categories(df), steps + ["normalize_categories"]
     if cfg.remove_duplicates:
         df, steps = drop_exact_duplicates(df), steps + ["remove_duplicates"]
-    obs_clean = Observation("clean")
-    df = df.observe(obs_clean, F.count(F.lit(1)).alias("rows"))
+    clean_path = f"{out}/clean"
+    df.observe(obs_clean, F.count(F.lit(1)).alias("rows")).write.parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    clean_steps = list(steps)
+
+    df = clean
     if cfg.derive_features:
         df = feat.derive_features(df, formula=cfg.heat_index_formula)
         steps.append("derive_features")
-    fill_cols = [c for c in df.columns if any(k in c for k in ("temperature", "humidity", "pressure", "aqi"))
-                 and dict(df.dtypes)[c] == "double"]
+    fill_cols = [c for c, t in df.dtypes if t == "double"
+                 and any(k in c for k in ("temperature", "humidity", "pressure", "aqi"))]
+    obs_out = Observation("processed")
+    missing = [F.count_if(F.col(c).isNull()).alias(f"missing_{c}") for c in fill_cols]
+    # Forward fill and group means only copy or average existing values, so filling
+    # never moves a column's minimum or maximum: scaling bounds come from the
+    # unfilled table, which avoids computing the fill twice.
+    unfilled = df
     if cfg.fill_missing:
-        df = impute_cascade(df, fill_cols)
+        before = df.agg(*missing).first()
+        df = impute_cascade(df, fill_cols, blocked=seq.largest_series(clean, "sensor_id") > seq.DEFAULT_BLOCK_ROWS)
         steps.append("fill_missing")
     if cfg.scale:
-        df = feat.minmax_normalize(df, MEASURES)
+        df = feat.minmax_normalize(df, MEASURES, bounds_from=unfilled)
         steps.append("scale")
-    obs_out = Observation("processed")
-    df = df.observe(obs_out, F.count(F.lit(1)).alias("rows"),
-                    *[F.count_if(F.col(m).isNull()).alias(f"missing_{m}") for m in MEASURES])
 
     outputs = {}
     processed_path = f"{out}/processed/parquet"
-    df.write.parquet(processed_path)
+    df.observe(obs_out, F.count(F.lit(1)).alias("rows"), *missing).write.parquet(processed_path)
     outputs["processed"] = processed_path
     processed = spark.read.parquet(processed_path)
     for fmt in cfg.formats:
@@ -122,15 +132,15 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
         _write(ROLLUPS[name](processed), path, "parquet")
         outputs[f"rollup_{name}"] = path
 
-    extract, clean, final = obs_in.get, obs_clean.get, obs_out.get
+    extract, cleaned, final = obs_in.get, obs_clean.get, obs_out.get
+    filled = sum(before[f"missing_{c}"] - final[f"missing_{c}"] for c in fill_cols) if cfg.fill_missing else 0
     audit = [
         {"stage": "extract", "rows_in": extract["rows"], "rows_out": extract["rows"], "repeats_removed": 0,
          "cells_filled": 0, "steps": "read_parquet"},
-        {"stage": "clean", "rows_in": extract["rows"], "rows_out": clean["rows"],
-         "repeats_removed": extract["rows"] - clean["rows"], "cells_filled": 0, "steps": ",".join(steps[:3])},
-        {"stage": "transform", "rows_in": clean["rows"], "rows_out": final["rows"], "repeats_removed": 0,
-         "cells_filled": sum(extract[f"missing_{m}"] for m in MEASURES) - sum(final[f"missing_{m}"] for m in MEASURES),
-         "steps": ",".join(steps[3:])},
+        {"stage": "clean", "rows_in": extract["rows"], "rows_out": cleaned["rows"],
+         "repeats_removed": extract["rows"] - cleaned["rows"], "cells_filled": 0, "steps": ",".join(clean_steps)},
+        {"stage": "transform", "rows_in": cleaned["rows"], "rows_out": final["rows"], "repeats_removed": 0,
+         "cells_filled": filled, "steps": ",".join(steps[len(clean_steps):])},
     ]
     return EtlResult(processed, outputs, audit)
 

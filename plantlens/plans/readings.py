@@ -18,6 +18,7 @@ from plantlens.operators import features as feat
 from plantlens.operators import filters as flt
 from plantlens.operators import rollups as ru
 from plantlens.operators import stats as st
+from plantlens.operators import sequence as seq
 from plantlens.operators import timeseries as ts
 from plantlens.operators.cleaning import READING_COLUMNS, clean_readings
 from plantlens.operators.impute import fill_group_mean, impute_cascade
@@ -34,6 +35,12 @@ def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "sensor_readings")
 
 
+def series_blocked(spark: SparkSession, data_dir: str, block_rows: int = seq.DEFAULT_BLOCK_ROWS) -> bool:
+    """Whether any sensor may exceed one block: counted on the raw table (an upper bound
+    on the cleaned series), which reads only the sensor_id column."""
+    return seq.largest_series(raw_readings(spark, data_dir), "sensor_id") > block_rows
+
+
 def readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed wide readings, NaN as null, normalised location and status, exact repeats removed."""
     return clean_readings(raw_readings(spark, data_dir))
@@ -352,7 +359,8 @@ def outlier_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
     out = ts.rolling_mean(readings_clean(spark, data_dir),
-                          {"temperature_celsius": "temperature_rolling_24", "humidity_percent": "humidity_rolling_24"}, n)
+                          {"temperature_celsius": "temperature_rolling_24", "humidity_percent": "humidity_rolling_24"}, n,
+                          blocked=series_blocked(spark, data_dir))
     return out.select(*KEY, "temperature_rolling_24", "humidity_rolling_24")
 
 
@@ -363,7 +371,8 @@ FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 2
 
 
 def centered_trend(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
-    out = ts.centered_trend(readings_clean(spark, data_dir), "temperature_celsius", "temperature_trend", n)
+    out = ts.centered_trend(readings_clean(spark, data_dir), "temperature_celsius", "temperature_trend", n,
+                            blocked=series_blocked(spark, data_dir))
     return out.select(*KEY, "temperature_trend")
 
 
@@ -374,7 +383,8 @@ FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 1
 
 
 def flatline_flags(spark: SparkSession, data_dir: str, min_repeats: int = 6) -> DataFrame:
-    out = ts.flag_flatlines(readings_clean(spark, data_dir), "temperature_celsius", min_repeats)
+    out = ts.flag_flatlines(readings_clean(spark, data_dir), "temperature_celsius", min_repeats,
+                             blocked=series_blocked(spark, data_dir))
     return out.select(*KEY, "maintenance_flag")
 
 
@@ -387,12 +397,12 @@ SELECT sensor_id, timestamp, rep AND (count(*) FILTER (WHERE rep) OVER (PARTITIO
 
 
 def replay_monitor(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    out = ts.replay_monitor(readings_clean(spark, data_dir), n)
+    out = ts.replay_monitor(readings_clean(spark, data_dir), n, blocked=series_blocked(spark, data_dir))
     return out.select(*KEY, "avg_temperature", "avg_humidity", "avg_pressure", "window_size", "alerts")
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.forward_fill(readings_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
+    return ts.forward_fill(readings_clean(spark, data_dir), MEASURES, blocked=series_blocked(spark, data_dir)).select(*KEY, *MEASURES)
 
 
 FORWARD_FILL_SQL = with_clean(
@@ -402,7 +412,7 @@ FORWARD_FILL_SQL = with_clean(
 
 
 def interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.interpolate(readings_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
+    return ts.interpolate(readings_clean(spark, data_dir), MEASURES, blocked=series_blocked(spark, data_dir)).select(*KEY, *MEASURES)
 
 
 def fill_group_mean_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +439,7 @@ SELECT sensor_id, timestamp, coalesce(status, 'active') AS status,
 
 
 def impute_cascade_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute_cascade(readings_clean(spark, data_dir), MEASURES).select(*READING_COLUMNS)
+    return impute_cascade(readings_clean(spark, data_dir), MEASURES, blocked=series_blocked(spark, data_dir)).select(*READING_COLUMNS)
 
 
 def resample_readings(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
@@ -451,7 +461,7 @@ FROM spine s LEFT JOIN cells c ON c.sensor_id = s.sensor_id AND c.bin_start = s.
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: rows, uptime, flatline rows, IQR outlier rows, missing temperatures, out-of-range rows."""
     clean = readings_clean(spark, data_dir)
-    flagged = ts.flag_flatlines(clean, "temperature_celsius")
+    flagged = ts.flag_flatlines(clean, "temperature_celsius", blocked=series_blocked(spark, data_dir))
     bounds = iqr_bounds(clean, "temperature_celsius").select("lower_bound", "upper_bound")
     t = F.col("temperature_celsius")
     outside = F.lit(False)
