@@ -18,6 +18,7 @@ from plantlens.operators import stats as st
 from plantlens.operators.cleaning import READING_COLUMNS, drop_exact_duplicates, nan_as_null, normalize_categories, union_by_name
 from plantlens.operators.impute import impute_cascade
 from plantlens.session import run_folder
+from plantlens.sources.files import write_table
 from plantlens.sources.schemas import MEASURES
 from plantlens.sources.tables import load_table
 
@@ -56,18 +57,6 @@ class EtlResult:
 ROLLUPS = {"hourly": ru.hourly_rollup, "daily": ru.daily_rollup, "location": ru.location_rollup}
 
 
-def _write(df: DataFrame, path: str, fmt: str) -> None:
-    writer = df.write.mode("errorifexists")
-    if fmt == "parquet":
-        writer.parquet(path)
-    elif fmt == "csv":
-        writer.option("header", True).csv(path)
-    elif fmt == "json":
-        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").option("ignoreNullFields", False).json(path)
-    else:
-        raise ValueError(f"unknown output format {fmt}")
-
-
 def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None = None,
                    output: str | None = None, history: DataFrame | None = None) -> EtlResult:
     """Extract, clean, derive, fill, scale, roll up and export the wide readings.
@@ -126,10 +115,10 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
     for fmt in cfg.formats:
         if fmt != "parquet":
             outputs[f"processed_{fmt}"] = f"{out}/processed/{fmt}"
-            _write(processed, outputs[f"processed_{fmt}"], fmt)
+            write_table(processed, outputs[f"processed_{fmt}"], fmt)
     for name in cfg.rollups:
         path = f"{out}/rollups/{name}"
-        _write(ROLLUPS[name](processed), path, "parquet")
+        write_table(ROLLUPS[name](processed), path, "parquet")
         outputs[f"rollup_{name}"] = path
 
     extract, cleaned, final = obs_in.get, obs_clean.get, obs_out.get
