@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantlens.functions import calendar as cal
 from plantlens.functions import sensor as sn
+from plantlens.operators.totals import with_totals
 
 
 def calendar_features(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -51,7 +52,7 @@ def minmax_normalize(df: DataFrame, cols: list[str], bounds_from: DataFrame | No
     ``bounds_from`` takes the bounds from another table with the same extremes.
     """
     bounds = (bounds_from if bounds_from is not None else df).agg(*[e for c in cols for e in (F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"))])
-    joined = df.crossJoin(F.broadcast(bounds))
+    joined = with_totals(df, bounds)
     for c in cols:
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
         joined = joined.withColumn(f"{c}_normalized", F.when(hi != lo, F.try_divide(F.col(c) - lo, hi - lo)))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlens.operators.totals import with_totals
+
 
 def filter_threshold(df: DataFrame, condition: Column) -> DataFrame:
     """Keep rows meeting a predicate; a comparison with null never matches."""
@@ -51,7 +53,7 @@ def filter_recent(df: DataFrame, ts: str, interval: dt.timedelta, as_of: dt.date
     anchor = df.agg(F.max(ts).alias("__anchor"))
     micros = int(interval.total_seconds() * 1_000_000)
     bound = F.col("__anchor") - F.make_dt_interval(secs=F.lit(micros / 1_000_000))
-    return df.crossJoin(F.broadcast(anchor)).where(F.col(ts) >= bound).drop("__anchor")
+    return with_totals(df, anchor).where(F.col(ts) >= bound).drop("__anchor")
 
 
 def filter_array_any(df: DataFrame, col: str, values: list) -> DataFrame:

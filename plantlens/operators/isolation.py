@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantlens.workers import ship_by_value
+from plantlens.operators.totals import with_totals
 
 ship_by_value(__name__)
 
@@ -112,5 +113,5 @@ def isolation_scores(df: DataFrame, col: str, row_id: list[str], contamination:
     distinct = values.groupBy(F.col(col).cast("double").alias("__x")).agg(F.count(F.lit(1)).alias("__k"))
     scored = distinct.withColumn("score", score(F.col("__x")))
     cut = scored.agg(F.percentile("score", F.lit(1.0 - contamination), F.col("__k")).alias("__cut"))
-    flagged = scored.crossJoin(F.broadcast(cut)).select("__x", "score", (F.col("score") >= F.col("__cut")).alias("is_outlier"))
+    flagged = with_totals(scored, cut).select("__x", "score", (F.col("score") >= F.col("__cut")).alias("is_outlier"))
     return values.join(flagged, F.col(col).cast("double") == F.col("__x")).select(*row_id, "score", "is_outlier")

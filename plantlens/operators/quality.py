@@ -18,6 +18,7 @@ from plantlens.functions import email as em
 from plantlens.functions.numeric import percent
 from plantlens.functions.sensor import VALID_RANGES
 from plantlens.functions.text import normalize_location
+from plantlens.operators.totals import with_totals
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -78,7 +79,7 @@ def missing_patterns(df: DataFrame, k: int = 10) -> DataFrame:
     counts = df.groupBy(pattern.alias("pattern")).agg(F.count(F.lit(1)).alias("count"))
     total = df.agg(F.count(F.lit(1)).alias("__rows"))
     top = counts.orderBy(F.desc("count"), "pattern").limit(k)
-    return top.crossJoin(total).select("pattern", "count", percent(F.col("count"), F.col("__rows")).alias("percent"))
+    return with_totals(top, total).select("pattern", "count", percent(F.col("count"), F.col("__rows")).alias("percent"))
 
 
 def row_completeness(df: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def duplicate_report(df: DataFrame, key: str, members: dict[str, str]) -> DataFr
     for name, part in parts:
         row = part.select(F.lit(name).alias("metric"), "value")
         out = row if out is None else out.unionByName(row)
-    return out.crossJoin(total).select("metric", "value", percent(F.col("value"), F.col("__rows")).alias("percent"))
+    return with_totals(out, total).select("metric", "value", percent(F.col("value"), F.col("__rows")).alias("percent"))
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

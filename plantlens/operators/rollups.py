@@ -95,9 +95,10 @@ def location_period_rollup(df: DataFrame, measures: list[str]) -> DataFrame:
     """Means per (location, period) for every location present crossed with the four periods."""
     with_period = df.where(F.col("location").isNotNull()).withColumn("time_period", time_period(F.hour("timestamp")))
     agg = with_period.groupBy("location", "time_period").agg(*[rounded_mean(F.col(m)).alias(m) for m in measures])
-    # The spine is (distinct locations) x 4 periods: it grows with the number of locations only.
-    locations = with_period.select("location").distinct()
-    spine = locations.crossJoin(F.broadcast(_period_spine(df)))
+    # The spine is every distinct location with each of the four periods generated beside it.
+    periods = F.array(*[F.struct(F.lit(p).alias("time_period"), F.lit(i).alias("period_order"))
+                        for i, p in enumerate(PERIODS)])
+    spine = with_period.select("location").distinct().select("location", F.inline(periods))
     return spine.join(agg, ["location", "time_period"], "left").drop("period_order")
 
 

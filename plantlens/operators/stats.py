@@ -11,10 +11,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantlens.operators.totals import with_totals
+
+# Bandwidths beyond which a Gaussian kernel term is exactly 0.0 in double precision
+# (exp(-40^2 / 2) = exp(-800) underflows below the smallest subnormal, about exp(-745)).
+KDE_REACH = 40
+
 
 def unpivot(df: DataFrame, ids: list[str], cols: list[str], name: str = "column_name",
             value: str = "value") -> DataFrame:
@@ -72,9 +78,9 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
     ).select("n", "lo", ((F.col("hi") - F.col("lo")) / bins).alias("w"))
     idx = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")), F.lit(bins - 1)).cast("int")
-    counts = values.crossJoin(F.broadcast(stats)).groupBy(idx.alias("bin_index")).agg(F.count(F.lit(1)).alias("count"))
+    counts = with_totals(values, stats).groupBy(idx.alias("bin_index")).agg(F.count(F.lit(1)).alias("count"))
     spark = df.sparkSession
-    spine = spark.range(bins).select(F.col("id").cast("int").alias("bin_index")).crossJoin(F.broadcast(stats))
+    spine = with_totals(spark.range(bins).select(F.col("id").cast("int").alias("bin_index")), stats)
     out = spine.join(counts, "bin_index", "left").where(F.col("n") > 0)
     return out.select(
         "bin_index",
@@ -88,8 +94,12 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
 def kernel_density(df: DataFrame, col: str, points: int = 1000) -> DataFrame:
     """Gaussian KDE with Scott's bandwidth s * n^(-1/5) on a grid extended by half the range.
 
-    Values are first reduced to (value, count), then crossed with the grid (``points``
-    rows, broadcast), so the work grows with distinct values times grid points.
+    Values are first reduced to (value, count). Each distinct value then contributes
+    only to the grid points within ``KDE_REACH`` bandwidths of it: further out the
+    Gaussian term exp(-d^2 / 2h^2) underflows to exactly 0.0 in double precision, so
+    the sums are the same as over the whole grid. The reach is generated per value
+    (a bounded ``sequence``), so the work is distinct values times the points in reach,
+    which shrinks as the bandwidth narrows with more rows.
     """
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
     weighted = values.groupBy("x").agg(F.count(F.lit(1)).alias("k"))
@@ -97,16 +107,29 @@ def kernel_density(df: DataFrame, col: str, points: int = 1000) -> DataFrame:
     stats = stats.select("n", (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"),
                          (F.col("mn") - (F.col("mx") - F.col("mn")) / 2).alias("lo"),
                          (F.col("mx") + (F.col("mx") - F.col("mn")) / 2).alias("hi"))
+    step = (F.col("hi") - F.col("lo")) / (points - 1)
+
+    def grid_x(index: Column) -> Column:
+        return F.col("lo") + index * (F.col("hi") - F.col("lo")) / (points - 1)
+
     spark = df.sparkSession
-    grid = (spark.range(points).select(F.col("id").cast("int").alias("point_index")).crossJoin(stats)
-            .select("point_index", "n", "h",
-                    (F.col("lo") + F.col("point_index") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("gx")))
-    terms = weighted.crossJoin(F.broadcast(grid)).select(
-        "point_index", "gx", "n", "h",
-        (F.col("k") * F.exp(-F.pow(F.col("gx") - F.col("x"), 2) / (2 * F.col("h") * F.col("h")))).alias("term"))
-    dens = terms.groupBy("point_index", "gx", "n", "h").agg(F.sum("term").alias("total"))
+    grid = with_totals(spark.range(points).select(F.col("id").cast("int").alias("point_index")), stats)
+    grid = grid.select("point_index", "n", "h", grid_x(F.col("point_index")).alias("gx"))
+    # One grid point of slack on each side keeps rounding in the index bounds harmless.
+    reach = F.lit(KDE_REACH) * F.col("h")
+    first = F.greatest(F.ceil((F.col("x") - reach - F.col("lo")) / step) - 1, F.lit(0)).cast("int")
+    last = F.least(F.floor((F.col("x") + reach - F.col("lo")) / step) + 1, F.lit(points - 1)).cast("int")
+    near = (with_totals(weighted, stats).where(F.col("h") > 0)
+            .select("x", "k", "lo", "hi", "h", first.alias("__a"), last.alias("__b"))
+            .where(F.col("__a") <= F.col("__b"))
+            .select("x", "k", "lo", "hi", "h", F.explode(F.sequence("__a", "__b")).alias("point_index")))
+    terms = near.select("point_index", (F.col("k") * F.exp(
+        -F.pow(grid_x(F.col("point_index")) - F.col("x"), 2) / (2 * F.col("h") * F.col("h")))).alias("term"))
+    sums = terms.groupBy("point_index").agg(F.sum("term").alias("total"))
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
-    return dens.select("point_index", F.col("gx").alias("x"), F.try_divide(F.col("total"), norm).alias("density")).orderBy("point_index")
+    dens = grid.join(sums, "point_index", "left")
+    return dens.select("point_index", F.col("gx").alias("x"),
+                       F.try_divide(F.coalesce(F.col("total"), F.lit(0.0)), norm).alias("density")).orderBy("point_index")
 
 
 def box_statistics(df: DataFrame, col: str, by: str, k: float = 1.5) -> DataFrame:

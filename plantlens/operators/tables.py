@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlens.operators import sequence as seq
+from plantlens.operators.totals import with_totals
 
 
 def append_with_ids(table: DataFrame, new_rows: DataFrame, id_col: str, order: list[str]) -> DataFrame:
@@ -24,7 +25,7 @@ def append_with_ids(table: DataFrame, new_rows: DataFrame, id_col: str, order: l
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
     keyed = new_rows.withColumn("__one", F.lit(0))
     numbered = seq.number_rows(keyed, "__one", order)
-    with_ids = numbered.crossJoin(F.broadcast(top)).withColumn(id_col, (F.col("__top") + F.col(seq.POS)).cast(
+    with_ids = with_totals(numbered, top).withColumn(id_col, (F.col("__top") + F.col(seq.POS)).cast(
         table.schema[id_col].dataType))
     return table.unionByName(with_ids.select(*table.columns))
 

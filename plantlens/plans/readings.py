@@ -25,6 +25,7 @@ from plantlens.operators.impute import fill_group_mean, impute_cascade
 from plantlens.operators.isolation import isolation_scores
 from plantlens.operators.outliers import iqr_bounds, outlier_comparison, outliers_iqr, outliers_zscore
 from plantlens.plans.sql import MEASURES_SQL, mean_sql, with_clean
+from plantlens.operators.totals import with_totals
 from plantlens.sources.schemas import MEASURES
 from plantlens.sources.tables import load_table
 
@@ -467,7 +468,7 @@ def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     outside = F.lit(False)
     for c, bnd in VALID_RANGES.items():
         outside = outside | (F.col(c).isNotNull() & ~in_range(F.col(c), bnd))
-    rows = flagged.crossJoin(F.broadcast(bounds))
+    rows = with_totals(flagged, bounds)
     return rows.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("rows"),
         ru.uptime_ratio(F.col("status")).alias("uptime_ratio"),

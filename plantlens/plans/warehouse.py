@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from plantlens.operators.rollups import daily_location_summary, summary_metrics, weekly_location_trend
 from plantlens.operators.warehouse import attach_weather, locate_readings, quality_flag
 from plantlens.session import run_folder
+from plantlens.operators.totals import with_totals
 from plantlens.sources.snapshots import replace_table
 from plantlens.sources.tables import load_table
 
@@ -328,7 +329,7 @@ def summary_days_without_weather(spark: SparkSession, data_dir: str) -> DataFram
     right = load_table(spark, data_dir, "weather_daily").select("location", "date")
     missing = left.subtract(right)
     total = missing.agg(F.count(F.lit(1)).alias("missing_total"))
-    return missing.crossJoin(F.broadcast(total))
+    return with_totals(missing, total)
 
 
 SUMMARY_DAYS_WITHOUT_WEATHER_SQL = f"""

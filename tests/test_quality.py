@@ -107,6 +107,37 @@ def test_kernel_density_integrates_to_one(spark):
     assert len(pts) == 1000 and abs(sum(p["density"] for p in pts) * step - 1.0) < 0.02
 
 
+def brute_force_density(values, points):
+    """Every value against every grid point, as the textbook estimator states it."""
+    import numpy as np
+    x = np.asarray(values, dtype=float)
+    n, h = len(x), np.std(x, ddof=1) * len(x) ** -0.2
+    lo, hi = x.min() - (x.max() - x.min()) / 2, x.max() + (x.max() - x.min()) / 2
+    grid = lo + np.arange(points) * (hi - lo) / (points - 1)
+    dens = np.exp(-((grid[:, None] - x[None, :]) ** 2) / (2 * h * h)).sum(axis=1) / (n * h * np.sqrt(2 * np.pi))
+    return grid, dens
+
+
+def test_kernel_density_equals_all_pairs(spark):
+    # Two tight clusters far apart, so most value and grid point pairs lie out of reach.
+    import random
+    rng = random.Random(7)
+    values = [rng.gauss(0, 0.01) for _ in range(400)] + [rng.gauss(1000, 0.01) for _ in range(400)] + [500.0, 500.0]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    pts = st.kernel_density(df, "x", points=1000).collect()
+    grid, dens = brute_force_density(values, 1000)
+    assert [p["point_index"] for p in pts] == list(range(1000))
+    for p, gx, d in zip(pts, grid, dens):
+        assert abs(p["x"] - gx) <= 1e-9 * max(1.0, abs(gx))
+        assert abs(p["density"] - d) <= 1e-12 + 1e-9 * d
+
+
+def test_kernel_density_of_a_constant_is_null(spark):
+    df = spark.createDataFrame([(4.0,), (4.0,), (4.0,)], "x double")
+    pts = st.kernel_density(df, "x", points=10).collect()
+    assert len(pts) == 10 and all(p["density"] is None for p in pts)
+
+
 def test_missing_patterns(spark):
     rows = [(1, None, 3.0), (1, None, None), (None, None, float("nan")), (1, 2, 3.0)]
     df = spark.createDataFrame(rows, "a int, b int, c double")
