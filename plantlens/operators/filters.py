@@ -59,3 +59,15 @@ def filter_recent(df: DataFrame, ts: str, interval: dt.timedelta, as_of: dt.date
 def filter_array_any(df: DataFrame, col: str, values: list) -> DataFrame:
     """Rows whose array column shares at least one element with ``values``."""
     return df.where(F.arrays_overlap(F.col(col), F.array(*[F.lit(v) for v in values])))
+
+
+def rows_matching(df: DataFrame, values: DataFrame, col: str, values_col: str | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``col`` occurs in ``values`` (a left semi join: each row at most
+    once, however often its value repeats on the other side)."""
+    other = values.select(F.col(values_col or col).alias("__match")).where(F.col("__match").isNotNull())
+    return df.join(other, F.col(col) == F.col("__match"), "left_semi")
+
+
+def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
+    """The first ``k`` rows in ``order``; Spark keeps a k-row heap per task, never sorting the table."""
+    return df.orderBy(*order).limit(k)

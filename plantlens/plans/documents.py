@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.operators import documents as dc
+from plantlens.operators import filters as flt
 from plantlens.session import run_folder, use_utc
 from plantlens.sources.snapshots import new_snapshot
 from plantlens.sources.tables import load_table
@@ -36,6 +37,28 @@ WARM_DOCUMENTS_SQL = """
 SELECT doc_id, device_id, timestamp, data.temperature AS temperature FROM device_docs WHERE data.temperature > 25"""
 
 
+def hottest_documents(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k documents with the highest payload temperature (a top-k report, ties by id)."""
+    d = docs(spark, data_dir).where(F.col("data.temperature").isNotNull())
+    return flt.top_k(d, k, F.desc("data.temperature"), "doc_id").select(
+        "doc_id", "device_id", "timestamp", F.col("data.temperature").alias("temperature"))
+
+
+HOTTEST_DOCUMENTS_SQL = """
+SELECT doc_id, device_id, timestamp, data.temperature AS temperature FROM device_docs
+WHERE data.temperature IS NOT NULL ORDER BY data.temperature DESC, doc_id LIMIT 5"""
+
+
+def low_battery_documents(spark: SparkSession, data_dir: str, below: int = 70) -> DataFrame:
+    """Documents reporting a battery level under ``below`` percent; no level never matches."""
+    return docs(spark, data_dir).where(F.col("battery_level") < below).select(
+        "doc_id", "device_id", "timestamp", "battery_level")
+
+
+LOW_BATTERY_DOCUMENTS_SQL = """
+SELECT doc_id, device_id, timestamp, battery_level FROM device_docs WHERE battery_level < 70"""
+
+
 def recent_motion(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, hours: int = 24) -> DataFrame:
     d = docs(spark, data_dir)
     return (d.where((F.col("data.motion_detected")) & (F.col("timestamp") >= F.lit(as_of - dt.timedelta(hours=hours))))

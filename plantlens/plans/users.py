@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantlens.operators import filters as flt
 from plantlens.operators import impute as im
 from plantlens.operators import quality as q
 from plantlens.sources.tables import load_table
@@ -111,6 +112,17 @@ SELECT DISTINCT user_id, full_name, email FROM app_users
 WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_BASIC_RE2}')"""
 
 
+def invalid_email_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity log rows of users whose email fails the basic format rule."""
+    bad = q.invalid_emails(users(spark, data_dir)).select("user_id")
+    return flt.rows_matching(load_table(spark, data_dir, "activity_log"), bad, "user_id")
+
+
+INVALID_EMAIL_ACTIVITY_SQL = f"""
+SELECT * FROM activity_log a WHERE a.user_id IN (
+  SELECT user_id FROM app_users WHERE email IS NOT NULL AND NOT regexp_full_match(email, '{_BASIC_RE2}'))"""
+
+
 def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.orphan_rows(load_table(spark, data_dir, "activity_log"), users(spark, data_dir), "user_id")
 

@@ -58,6 +58,9 @@ CASES = [
     (us.duplicate_report, us.DUPLICATE_REPORT_SQL),
     (us.duplicate_keys, us.DUPLICATE_KEYS_SQL),
     (us.email_validation, us.EMAIL_VALIDATION_SQL),
+    (us.invalid_email_activity, us.INVALID_EMAIL_ACTIVITY_SQL),
+    (dc.hottest_documents, dc.HOTTEST_DOCUMENTS_SQL),
+    (dc.low_battery_documents, dc.LOW_BATTERY_DOCUMENTS_SQL),
     (us.invalid_email_reasons, us.INVALID_EMAIL_REASONS_SQL),
     (us.invalid_email_users, us.INVALID_EMAIL_USERS_SQL),
     (us.orphan_activity, us.ORPHAN_ACTIVITY_SQL),
