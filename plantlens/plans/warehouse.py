@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from plantlens.operators.rollups import daily_location_summary, summary_metrics, weekly_location_trend
 from plantlens.operators.warehouse import attach_weather, locate_readings, quality_flag
-from plantlens.session import run_folder
 from plantlens.operators.totals import with_totals
-from plantlens.sources.snapshots import replace_table
+from plantlens.session import run_folder
+from plantlens.sources.snapshots import overwrite_partitions, replace_table
 from plantlens.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -212,18 +212,22 @@ def load_days(wh_: Warehouse, start: dt.date, end: dt.date, loaded_at: dt.dateti
              .where(F.col("__k") <= 2).select("date").distinct())
     touched_dates = recomputed.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select("date") \
         .union(later).distinct()
-    to_write = recomputed.join(touched_dates, "date", "left_semi").select(*columns)
+    # Summary rows are few per date (one per location), so each date partition is
+    # written by one task as one file instead of one file per task and date.
+    to_write = recomputed.join(touched_dates, "date", "left_semi").select(*columns).repartition("date")
+    if not exists:
+        to_write.write.partitionBy("date").saveAsTable(wh_.target)
+        return day_gates(wh_, start, end)
+    # The new rows are computed from the target itself, so they are staged before the
+    # target's partitions are replaced.
     staged = f"{wh_.database}.load_{uuid.uuid4().hex[:12]}"
     to_write.write.mode("overwrite").saveAsTable(staged)
-    if exists:
-        (spark.table(staged).write.option("partitionOverwriteMode", "dynamic").insertInto(wh_.target, overwrite=True))
-        present = {r[0] for r in spark.table(staged).select("date").distinct().collect()}
-        emptied = [d for d in _dates(start, end) if d not in present]
-        if emptied:
-            specs = ", ".join(f"PARTITION (date='{d.isoformat()}')" for d in emptied)
-            spark.sql(f"ALTER TABLE {wh_.target} DROP IF EXISTS {specs}")
-    else:
-        spark.table(staged).write.partitionBy("date").saveAsTable(wh_.target)
+    overwrite_partitions(spark.table(staged).repartition("date"), wh_.target)
+    present = {r[0] for r in spark.table(staged).select("date").distinct().collect()}
+    emptied = [d for d in _dates(start, end) if d not in present]
+    if emptied:
+        specs = ", ".join(f"PARTITION (date='{d.isoformat()}')" for d in emptied)
+        spark.sql(f"ALTER TABLE {wh_.target} DROP IF EXISTS {specs}")
     spark.sql(f"DROP TABLE {staged}")
     return day_gates(wh_, start, end)
 

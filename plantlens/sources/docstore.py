@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.operators.tables import cluster_layout
+from plantlens.sources.snapshots import overwrite_partitions
 
 
 @dataclass
@@ -69,8 +70,7 @@ class DocumentStore:
             keep = self.live().where(F.col("date").isin(straddling) & (F.col("timestamp") >= F.lit(cutoff)))
             keep.write.saveAsTable(staged)
             # Days whose rows all expired produce no staged rows; they are dropped below.
-            (self.spark.table(staged).write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(self.live_table, overwrite=True))
+            overwrite_partitions(self.spark.table(staged), self.live_table)
             left = {r[0] for r in self.spark.table(staged).select("date").distinct().collect()}
             expired += [d for d in straddling if d not in left]
             self.spark.sql(f"DROP TABLE {staged}")

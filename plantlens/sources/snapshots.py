@@ -33,3 +33,22 @@ def replace_partitions(df: DataFrame, folder: str, partition_col: str) -> None:
     """Overwrite only the partitions present in ``df``; other partitions are kept."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(folder))
+
+
+DYNAMIC_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace, in catalog table ``table``, exactly the partitions that ``df`` has rows for.
+
+    ``insertInto`` takes the overwrite mode from the session, not from writer options, so
+    the session setting is switched to dynamic for this one insert and then restored.
+    (With the static default the insert would replace the whole table.)
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(DYNAMIC_OVERWRITE, "static")
+    spark.conf.set(DYNAMIC_OVERWRITE, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(DYNAMIC_OVERWRITE, previous)

@@ -3,7 +3,7 @@
 Spark's row-frame windows do not run on streams, so the last-N buffer is user state:
 ``groupBy(sensor_id).applyInPandasWithState`` keeps, per sensor, the last N - 1 values
 of each measure. Each micro-batch's rows for a sensor are sorted into arrival order,
-prefixed with the buffer, and averaged with a vectorised rolling mean, so a busy sensor
+prefixed with the buffer, and averaged with vectorised window sums, so a busy sensor
 costs one pandas pass per batch rather than a Python loop per message. The state is
 checkpointed with the offsets, so a restart resumes with the same buffers. The means
 leave the Python worker unrounded; rounding and the alert rules are native columns.
@@ -43,6 +43,21 @@ def _as_list(values: np.ndarray) -> list:
     return [None if np.isnan(v) else float(v) for v in values]
 
 
+def window_means(values: np.ndarray, n: int) -> np.ndarray:
+    """Mean of the non-missing values among each position's last ``n`` (NaN when none).
+
+    Every window is summed from its own values, so a mean depends only on the values in
+    its window, not on how much history came before it: a stream resumed from the
+    buffered last n - 1 values gives bit-identical means to one uninterrupted run.
+    """
+    padded = np.concatenate([np.full(n - 1, np.nan), values])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, n)
+    present = ~np.isnan(windows)
+    sums = np.where(present, windows, 0.0).sum(axis=1)
+    counts = present.sum(axis=1)
+    return np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
+
+
 def last_n_state(n: int):
     """The stateful function: rolling means over each sensor's last ``n`` messages."""
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -53,7 +68,7 @@ def last_n_state(n: int):
         keep = []
         for i, m in enumerate(MEASURES):
             series = np.concatenate([_as_array(held[i]), pdf[m].to_numpy(dtype=float, na_value=np.nan)])
-            out[f"avg_{m}"] = pd.Series(series).rolling(n, min_periods=1).mean().to_numpy()[k:]
+            out[f"avg_{m}"] = window_means(series, n)[k:]
             keep.append(_as_list(series[-(n - 1):]) if n > 1 else [])
         out["window_size"] = np.minimum(np.arange(k + 1, k + len(pdf) + 1), n).astype("int32")
         state.update(tuple(keep))
