@@ -3,10 +3,11 @@
 Spark's row-frame windows do not run on streams, so the last-N buffer is user state:
 ``groupBy(sensor_id).applyInPandasWithState`` keeps, per sensor, the last N - 1 values
 of each measure. Each micro-batch's rows for a sensor are sorted into arrival order,
-prefixed with the buffer, and averaged with vectorised window sums, so a busy sensor
+prefixed with the buffer, and summed window by window in vectorised integer arithmetic, so a busy sensor
 costs one pandas pass per batch rather than a Python loop per message. The state is
-checkpointed with the offsets, so a restart resumes with the same buffers. The means
-leave the Python worker unrounded; rounding and the alert rules are native columns.
+checkpointed with the offsets, so a restart resumes with the same buffers. Exact sums
+and counts leave the Python worker; the decimal means, rounding and alert rules are
+native columns.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from plantlens.functions.numeric import round_half_away
 from plantlens.operators.timeseries import alert_list
 from plantlens.streaming.messages import ARRIVAL_ORDER
 from plantlens.workers import ship_by_value
@@ -32,7 +33,8 @@ STATE_SCHEMA = "temperature array<double>, humidity array<double>, pressure arra
 OUTPUT_SCHEMA = (
     "topic_partition int, msg_offset bigint, received_at timestamp, sensor_id string, location string, "
     "timestamp string, temperature double, humidity double, pressure double, "
-    "avg_temperature double, avg_humidity double, avg_pressure double, window_size int")
+    "sum_temperature bigint, count_temperature int, sum_humidity bigint, count_humidity int, "
+    "sum_pressure bigint, count_pressure int, window_size int")
 
 
 def _as_array(values) -> np.ndarray:
@@ -43,19 +45,23 @@ def _as_list(values: np.ndarray) -> list:
     return [None if np.isnan(v) else float(v) for v in values]
 
 
-def window_means(values: np.ndarray, n: int) -> np.ndarray:
-    """Mean of the non-missing values among each position's last ``n`` (NaN when none).
+# Readings are summed as whole millionths: exact integer sums for any value with up to six
+# decimals, the same precision the batch queries use for exact means.
+MICROS = 1_000_000
 
-    Every window is summed from its own values, so a mean depends only on the values in
-    its window, not on how much history came before it: a stream resumed from the
-    buffered last n - 1 values gives bit-identical means to one uninterrupted run.
+
+def window_sums(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exact sum (in millionths) and count of the non-missing values among each position's last ``n``.
+
+    Every window is summed from its own values in integers, so the result does not
+    depend on how much history came before it: a stream resumed from the buffered
+    last n - 1 values gives the same sums as one uninterrupted run.
     """
     padded = np.concatenate([np.full(n - 1, np.nan), values])
     windows = np.lib.stride_tricks.sliding_window_view(padded, n)
     present = ~np.isnan(windows)
-    sums = np.where(present, windows, 0.0).sum(axis=1)
-    counts = present.sum(axis=1)
-    return np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
+    micros = np.rint(np.where(present, windows, 0.0) * MICROS).astype(np.int64)
+    return micros.sum(axis=1), present.sum(axis=1).astype(np.int32)
 
 
 def last_n_state(n: int):
@@ -68,7 +74,8 @@ def last_n_state(n: int):
         keep = []
         for i, m in enumerate(MEASURES):
             series = np.concatenate([_as_array(held[i]), pdf[m].to_numpy(dtype=float, na_value=np.nan)])
-            out[f"avg_{m}"] = window_means(series, n)[k:]
+            sums, counts = window_sums(series, n)
+            out[f"sum_{m}"], out[f"count_{m}"] = sums[k:], counts[k:]
             keep.append(_as_list(series[-(n - 1):]) if n > 1 else [])
         out["window_size"] = np.minimum(np.arange(k + 1, k + len(pdf) + 1), n).astype("int32")
         state.update(tuple(keep))
@@ -83,14 +90,22 @@ def moving_averages(valid: DataFrame, n: int = 10) -> DataFrame:
         last_n_state(n), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def window_mean(m: str) -> Column:
+    """The exact mean of a measure's window, in decimal arithmetic (null when it has no values)."""
+    total = F.col(f"sum_{m}").cast(T.DecimalType(28, 0)) / F.lit(MICROS).cast(T.DecimalType(7, 0))
+    return F.when(F.col(f"count_{m}") > 0, total / F.col(f"count_{m}").cast(T.DecimalType(10, 0)))
+
+
 def monitor_rows(averages: DataFrame) -> DataFrame:
-    """Result rows: current values, rounded means and the alerts from the unrounded means."""
+    """Result rows: current values, means rounded half away from zero, and the alerts
+    from the unrounded means."""
+    means = {m: window_mean(m) for m in MEASURES}
     return averages.select(
         "topic_partition", "msg_offset", "sensor_id", "location", "timestamp",
         F.struct(*[F.col(m).alias(m) for m in MEASURES]).alias("current"),
-        F.struct(*[round_half_away(F.col(f"avg_{m}")).alias(m) for m in MEASURES]).alias("moving_avg"),
+        F.struct(*[F.round(means[m], 2).cast(T.DoubleType()).alias(m) for m in MEASURES]).alias("moving_avg"),
         "window_size",
-        alert_list(F.col("avg_temperature"), F.col("avg_humidity")).alias("alerts"),
+        alert_list(means["temperature"], means["humidity"]).alias("alerts"),
     )
 
 

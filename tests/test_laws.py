@@ -124,16 +124,15 @@ def test_partition_replacement_keeps_other_partitions(spark, scratch_dir):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
 
 
-def test_window_means_match_a_plain_loop():
+def test_window_sums_match_a_plain_loop():
     import numpy as np
-    from plantlens.streaming.monitor import window_means
+    from plantlens.streaming.monitor import window_sums
     values = np.array([1.0, np.nan, 3.0, 4.25, np.nan, np.nan, np.nan, 8.5, 0.1, 0.2])
     n = 3
-    expected = []
+    sums, counts = window_sums(values, n)
     for i in range(len(values)):
         window = [v for v in values[max(0, i - n + 1):i + 1] if not np.isnan(v)]
-        expected.append(sum(window) / len(window) if window else np.nan)
-    got = window_means(values, n)
-    assert np.allclose(got, expected, equal_nan=True, rtol=0, atol=1e-15)
-    # A resumed series (last n - 1 values kept) gives the same means for the new values.
-    assert np.array_equal(window_means(values[-(n - 1) - 3:], n)[n - 1:], got[-3:], equal_nan=True)
+        assert counts[i] == len(window) and sums[i] == round(sum(window) * 1_000_000)
+    # A resumed series (last n - 1 values kept) gives the same sums for the new values.
+    resumed_sums, resumed_counts = window_sums(values[-(n - 1) - 3:], n)
+    assert list(resumed_sums[n - 1:]) == list(sums[-3:]) and list(resumed_counts[n - 1:]) == list(counts[-3:])
