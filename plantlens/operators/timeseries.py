@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlens.functions.numeric import round_half_away
+from plantlens.functions.numeric import exact_mean
 from plantlens.operators import sequence as seq
 
 DEFAULT_KEY = "sensor_id"
@@ -127,15 +127,17 @@ def replay_monitor(df: DataFrame, n: int = 5, key: str = DEFAULT_KEY, order: lis
     """Batch replay of the stream monitor: last-n means per sensor and the rule hits."""
     lay = _layout(df, key, order, block_rows, blocked)
     w = lay.frame(n - 1, 0)
+    # Exact decimal means, so a mean on a half cent rounds the same way on any layout.
     out = lay.framed(n - 1, 0, {
-        "__t": F.avg(temp).over(w), "__h": F.avg(humidity).over(w), "__p": F.avg(pressure).over(w),
+        "__t": exact_mean(F.col(temp)).over(w), "__h": exact_mean(F.col(humidity)).over(w),
+        "__p": exact_mean(F.col(pressure)).over(w),
         "window_size": F.count(F.lit(1)).over(w).cast("int"),
     })
     out = out.select(
         "*",
-        round_half_away(F.col("__t")).alias("avg_temperature"),
-        round_half_away(F.col("__h")).alias("avg_humidity"),
-        round_half_away(F.col("__p")).alias("avg_pressure"),
+        F.round(F.col("__t"), 2).cast("double").alias("avg_temperature"),
+        F.round(F.col("__h"), 2).cast("double").alias("avg_humidity"),
+        F.round(F.col("__p"), 2).cast("double").alias("avg_pressure"),
         alert_list(F.col("__t"), F.col("__h")).alias("alerts"),
     )
     return seq.drop_internal(out.drop("__t", "__h", "__p"))

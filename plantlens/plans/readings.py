@@ -24,7 +24,7 @@ from plantlens.operators.cleaning import READING_COLUMNS, clean_readings
 from plantlens.operators.impute import fill_group_mean, impute_cascade
 from plantlens.operators.isolation import isolation_scores
 from plantlens.operators.outliers import iqr_bounds, outlier_comparison, outliers_iqr, outliers_zscore
-from plantlens.plans.sql import MEASURES_SQL, mean_sql, with_clean
+from plantlens.plans.sql import MEASURES_SQL, mean_sql, micros_sql, rounded_sum_mean_sql, with_clean
 from plantlens.operators.totals import with_totals
 from plantlens.sources.schemas import MEASURES
 from plantlens.sources.tables import load_table
@@ -402,6 +402,23 @@ def replay_monitor(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return out.select(*KEY, "avg_temperature", "avg_humidity", "avg_pressure", "window_size", "alerts")
 
 
+REPLAY_MONITOR_SQL = with_clean(f"""
+, sums AS (
+SELECT sensor_id, timestamp,
+  sum({micros_sql('temperature_celsius')}) OVER w AS st, count(temperature_celsius) OVER w AS nt,
+  sum({micros_sql('humidity_percent')}) OVER w AS sh, count(humidity_percent) OVER w AS nh,
+  sum({micros_sql('pressure_hpa')}) OVER w AS sp, count(pressure_hpa) OVER w AS np,
+  count(*) OVER w AS window_size
+FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+SELECT sensor_id, timestamp, {rounded_sum_mean_sql('st', 'nt')} AS avg_temperature,
+  {rounded_sum_mean_sql('sh', 'nh')} AS avg_humidity, {rounded_sum_mean_sql('sp', 'np')} AS avg_pressure,
+  CAST(window_size AS INTEGER) AS window_size,
+  list_filter([CASE WHEN nt > 0 AND st > 30000000 * nt THEN 'high_temperature' END,
+               CASE WHEN nh > 0 AND sh > 75000000 * nh THEN 'high_humidity' END,
+               CASE WHEN nt > 0 AND st < 20000000 * nt THEN 'low_temperature' END], lambda x: x IS NOT NULL) AS alerts
+FROM sums""")
+
+
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.forward_fill(readings_clean(spark, data_dir), MEASURES, blocked=series_blocked(spark, data_dir)).select(*KEY, *MEASURES)
 

@@ -34,15 +34,23 @@ def nan_null_sql(expr: str) -> str:
     return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
 
 
-def mean_sql(expr: str, digits: int = 2) -> str:
-    """Exact mean rounded half away from zero, from integer millionths (an aggregate)."""
-    s = f"sum(CAST(round({expr} * 1000000) AS HUGEINT))"
-    n = f"count({expr})"
+def micros_sql(expr: str) -> str:
+    """A reading as whole millionths (rounded half away from zero)."""
+    return f"CAST(round({expr} * 1000000) AS HUGEINT)"
+
+
+def rounded_sum_mean_sql(s: str, n: str, digits: int = 2) -> str:
+    """Mean of ``n`` values whose sum in millionths is ``s``, rounded half away from zero."""
     scale = 10 ** (6 - digits)
     q = f"((2 * abs({s}) + {n} * {scale}) // (2 * {n} * {scale}))"
     return f"CASE WHEN {n} > 0 THEN CAST(sign({s}) * {q} AS DOUBLE) / {10 ** digits} END"
 
 
+def mean_sql(expr: str, digits: int = 2) -> str:
+    """Exact mean rounded half away from zero, from integer millionths (an aggregate)."""
+    return rounded_sum_mean_sql(f"sum({micros_sql(expr)})", f"count({expr})", digits)
+
+
 MEASURES_SQL = ["temperature_celsius", "humidity_percent", "pressure_hpa", "air_quality_aqi"]
 
 # The cleaned wide readings: NaN as null, normalised location and status, exact repeats removed.

@@ -46,6 +46,7 @@ CASES = [
     (rd.rolling_mean, rd.ROLLING_MEAN_SQL),
     (rd.centered_trend, rd.CENTERED_TREND_SQL),
     (rd.flatline_flags, rd.FLATLINE_FLAGS_SQL),
+    (rd.replay_monitor, rd.REPLAY_MONITOR_SQL),
     (rd.forward_fill, rd.FORWARD_FILL_SQL),
     (rd.fill_group_mean_query, rd.FILL_GROUP_MEAN_SQL),
     (rd.fill_domain_defaults, rd.FILL_DOMAIN_DEFAULTS_SQL),
