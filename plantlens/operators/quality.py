@@ -129,15 +129,49 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return _group_sizes(df, [key]).where(F.col("__n") > 1).select(key, F.col("__n").alias("occurrences"))
 
 
+# Copies generated per task when a row is repeated many times.
+REPLICATE_CHUNK = 1_000_000
+
+
+def replicate(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """Each row of ``df`` repeated ``count_col`` times (rows with a count below one vanish).
+
+    Copies are generated in chunks of at most ``chunk`` rows, and the chunks are spread
+    over tasks before they are expanded, so a row repeated billions of times never
+    lands in one task or one array.
+    """
+    n = F.col(count_col)
+    chunks = (df.where(n >= 1)
+              .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
+              .withColumn("__k", F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * chunk)))
+    spread = chunks.repartition(F.xxhash64(*df.columns, "__chunk"))
+    return spread.withColumn("__i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__k")))).drop(
+        "__chunk", "__k", "__i")
+
+
 def duplicate_rows(df: DataFrame, subset: list[str] | None = None, keep: str = "first",
                    order: list[str] | None = None) -> DataFrame:
-    """The copies beyond the first of each group (``keep='first'``) or every member (``keep=False``)."""
-    from pyspark.sql import Window
-    cols = subset or df.columns
+    """Rows of groups (equal on ``subset``, nulls equal) that have more than one row.
+
+    ``keep='first'`` returns every row but the first of each group by ``order``
+    (then by all columns); ``keep='all'`` returns every member. Group sizes come from
+    one aggregate that Spark combines map-side, and members are found by a null-safe
+    join to the repeated groups, so a group holding a large share of the table is
+    never gathered into one task.
+    """
+    cols = list(subset or df.columns)
+    first_key = F.struct(*[F.col(c) for c in (order or cols)], *[F.col(c) for c in df.columns])
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"), F.min(first_key).alias("__first"))
+    repeated = sizes.where(F.col("__n") > 1).select(*[F.col(c).alias(f"__g_{c}") for c in cols], "__first")
+    cond = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in cols]
+    members = df.join(repeated, cond, "inner")
     if keep == "all":
-        return df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*cols))).where("__n > 1").drop("__n")
-    w = Window.partitionBy(*cols).orderBy(*(order or cols))
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn > 1").drop("__rn")
+        return members.select(*df.columns)
+    is_first = first_key.eqNullSafe(F.col("__first"))
+    others = members.where(~is_first).select(*df.columns)
+    # The rows equal to the first are identical; all but one of them are copies.
+    firsts = members.where(is_first).groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("__c"))
+    return others.unionByName(replicate(firsts, "__c").drop("__c"))
 
 
 def validate_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]] | None = None) -> DataFrame:

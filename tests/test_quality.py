@@ -150,3 +150,22 @@ def test_orphans_include_null_keys(spark):
     parent = spark.createDataFrame([(10,)], "k int")
     assert sorted(r["id"] for r in q.orphan_rows(child, parent, "k").collect()) == [2, 3]
     assert [r["id"] for r in q.orphan_rows(child, parent, "k", include_null=False).collect()] == [3]
+
+
+def test_duplicate_rows_against_a_plain_count(spark):
+    from collections import Counter
+    rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "a", 1.0), (1, "b", 2.0), (2, None, None), (2, None, None),
+            (3, "c", 3.0), (None, "d", 4.0), (None, "e", 5.0)]
+    df = spark.createDataFrame(rows, "k int, s string, v double")
+    extra = Counter(rows) - Counter(set(rows))
+    assert Counter(map(tuple, q.duplicate_rows(df).collect())) == extra
+    by_key = Counter(map(tuple, q.duplicate_rows(df, ["k"], keep="all").collect()))
+    assert by_key == Counter([r for r in rows if sum(1 for x in rows if x[0] == r[0]) > 1])
+    first_dropped = Counter(map(tuple, q.duplicate_rows(df, ["k"], order=["v"]).collect()))
+    assert first_dropped == Counter([(1, "a", 1.0), (1, "a", 1.0), (1, "b", 2.0), (2, None, None), (None, "e", 5.0)])
+
+
+def test_replicate_spreads_large_counts(spark):
+    df = spark.createDataFrame([("x", 7), ("y", 0), ("z", 1)], "name string, n long")
+    out = q.replicate(df, "n", chunk=3).drop("n").groupBy("name").count()
+    assert sorted(map(tuple, out.collect())) == [("x", 7), ("z", 1)]
