@@ -6,8 +6,9 @@ instead numbers each series' rows and cuts the series into blocks of a fixed num
 consecutive rows, so the work spreads over many tasks whatever the key distribution:
 
 1. ``number_rows``: a per-key aggregate (count, first and last time) splits each series
-   into time slices of about ``block_rows`` rows; slice sizes give each slice's offset,
-   and a row number inside the slice gives the global 1-based position ``__pos``. The
+   into equal-width time slices of about ``block_rows / SLICES_PER_BLOCK`` rows; slice
+   sizes give each slice's offset, and a row number inside the slice gives the global
+   1-based position ``__pos``. The
    block is then ``(__pos - 1) // block_rows``: exactly ``block_rows`` rows per block.
 2. ``with_neighbours``: for a frame reaching ``back`` rows behind and ``ahead`` rows in
    front, the first and last rows of each block are copied into the adjacent blocks.
@@ -33,6 +34,11 @@ HOME = "__home"
 # Rows per block. Large enough that block edges are rare, small enough for one task.
 DEFAULT_BLOCK_ROWS = 1_000_000
 
+# Time slices per block's worth of rows when numbering. Slices have equal time width, so
+# a burst of readings makes some denser than average; slicing finer keeps even a slice
+# several times denser than average within one block's worth of rows.
+SLICES_PER_BLOCK = 8
+
 
 def _order_value(df: DataFrame, col: str) -> Column:
     dtype = df.schema[col].dataType
@@ -48,7 +54,7 @@ def number_rows(df: DataFrame, key: str, order: list[str], block_rows: int = DEF
     t = "__t"
     base = df.withColumn(t, _order_value(df, order[0]))
     stats = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1"))
-    slices = F.ceil(F.col("__n") / F.lit(block_rows))
+    slices = F.ceil(F.col("__n") * F.lit(SLICES_PER_BLOCK) / F.lit(block_rows))
     width = F.floor((F.col("__t1") - F.col("__t0")) / slices) + 1
     stats = stats.select(key, "__t0", width.alias("__w"))
     sliced = base.join(stats, key).withColumn("__slice", F.floor((F.col(t) - F.col("__t0")) / F.col("__w")))
