@@ -172,6 +172,22 @@ def business_hours_readings(spark: SparkSession, data_dir: str, first_hour: int
 BUSINESS_HOURS_READINGS_SQL = with_clean("SELECT * FROM clean WHERE hour(timestamp) BETWEEN 9 AND 17")
 
 
+def weekend_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar filter: cleaned readings taken on a Saturday or Sunday."""
+    return flt.filter_calendar(readings_clean(spark, data_dir), weekend=True)
+
+
+WEEKEND_READINGS_SQL = with_clean("SELECT * FROM clean WHERE isodow(timestamp) IN (6, 7)")
+
+
+def month_readings(spark: SparkSession, data_dir: str, month: int = 2) -> DataFrame:
+    """Calendar filter: cleaned readings of one calendar month (February by default), any year."""
+    return flt.filter_calendar(readings_clean(spark, data_dir), month=month)
+
+
+MONTH_READINGS_SQL = with_clean("SELECT * FROM clean WHERE month(timestamp) = 2")
+
+
 def recent_readings(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     return flt.filter_recent(readings_clean(spark, data_dir), "timestamp", dt.timedelta(days=days))
 

@@ -31,6 +31,8 @@ CASES = [
     (rd.hot_humid_readings, rd.HOT_HUMID_READINGS_SQL),
     (rd.status_location_filter, rd.STATUS_LOCATION_FILTER_SQL),
     (rd.business_hours_readings, rd.BUSINESS_HOURS_READINGS_SQL),
+    (rd.weekend_readings, rd.WEEKEND_READINGS_SQL),
+    (rd.month_readings, rd.MONTH_READINGS_SQL),
     (rd.recent_readings, rd.RECENT_READINGS_SQL),
     (rd.hourly_rollup, rd.HOURLY_ROLLUP_SQL),
     (rd.daily_rollup, rd.DAILY_ROLLUP_SQL),
