@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantlens.session import run_folder
 from plantlens.workers import ship_by_value
@@ -39,3 +40,27 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+
+
+SIEVE_BITS = 20
+
+
+def sieve(keys: DataFrame, column: str) -> np.ndarray:
+    """Which values of the low ``SIEVE_BITS`` bits occur among the 64-bit hashes of ``column``.
+
+    A table of fixed size that tasks use to skip most hashes without a partner before a
+    join. However many keys there are, at most 2**SIEVE_BITS numbers reach the driver.
+    """
+    low = F.col(column).bitwiseAND((1 << SIEVE_BITS) - 1).cast("int")
+    found = np.zeros(1 << SIEVE_BITS, bool)
+    found[keys.select(low.alias("low")).distinct().toArrow()["low"].to_numpy()] = True
+    return found
+
+
+def passes(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return found[(hashes & np.uint64((1 << SIEVE_BITS) - 1)).astype(np.int64)]
+
+
+def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """An array of lists of 64-bit integers from flat values and where each list starts."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
