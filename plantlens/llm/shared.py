@@ -45,20 +45,20 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4
 SIEVE_BITS = 20
 
 
-def sieve(keys: DataFrame, column: str) -> np.ndarray:
-    """Which values of the low ``SIEVE_BITS`` bits occur among the 64-bit hashes of ``column``.
+def sieve(keys: DataFrame, column: str, bits: int = SIEVE_BITS) -> np.ndarray:
+    """Which values of the low ``bits`` bits occur among the 64-bit hashes of ``column``.
 
     A table of fixed size that tasks use to skip most hashes without a partner before a
-    join. However many keys there are, at most 2**SIEVE_BITS numbers reach the driver.
+    join. However many keys there are, at most 2**bits numbers reach the driver.
     """
-    low = F.col(column).bitwiseAND((1 << SIEVE_BITS) - 1).cast("int")
-    found = np.zeros(1 << SIEVE_BITS, bool)
+    low = F.col(column).bitwiseAND((1 << bits) - 1).cast("int")
+    found = np.zeros(1 << bits, bool)
     found[keys.select(low.alias("low")).distinct().toArrow()["low"].to_numpy()] = True
     return found
 
 
 def passes(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return found[(hashes & np.uint64((1 << SIEVE_BITS) - 1)).astype(np.int64)]
+    return found[(hashes & np.uint64(len(found) - 1)).astype(np.int64)]
 
 
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
