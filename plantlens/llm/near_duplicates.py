@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.components import connected
-from plantlens.llm.shared import lists, passes, saved, sieve, small_batches, table
+from plantlens.llm.shared import PIECES, in_pieces, lists, passes, saved, sieve, small_batches, summed, table
 from plantlens.llm.words import Words
 from plantlens.workers import ship_by_value
 
@@ -50,22 +50,14 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
 
     The buckets are fixed in number. They only order shingles, so sharing one is harmless.
     """
-    parts = 16
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in small_batches(batches, "text"):
             total += np.bincount(bucket(shingles(batch.column("text"), size)[1]), minlength=len(total))
-        yield pa.RecordBatch.from_pydict({"part": list(range(parts)), "counts": [x.tobytes() for x in np.split(total, parts)]})
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(x.as_buffer(), np.int64) for x in rows["counts"]], axis=0)
-        return pa.table({"part": rows["part"][:1], "counts": [total.tobytes()]})
+        yield in_pieces(total)
 
-    schema = "part long, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    found = {row["part"]: np.frombuffer(row["counts"], np.int64) for row in rows}
-    return np.concatenate([found.get(part, np.zeros((1 << COUNT_BITS) // parts, np.int64)) for part in range(parts)])
+    found = summed(docs.select("text").mapInArrow(count, PIECES))
+    return found if len(found) else np.zeros(1 << COUNT_BITS, np.float32)
 
 
 def bucket(hashes: np.ndarray) -> np.ndarray:

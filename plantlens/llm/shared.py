@@ -64,3 +64,23 @@ def passes(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An array of lists of 64-bit integers from flat values and where each list starts."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def summed(arrays: DataFrame) -> np.ndarray:
+    """Add up arrays of equal length that tasks have written in numbered pieces (part, counts)."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(x.as_buffer(), np.float32) for x in rows["counts"]], axis=0, dtype=np.float64)
+        return pa.table({"part": rows["part"][:1], "counts": [total.astype(np.float32).tobytes()]})
+
+    rows = arrays.groupBy("part").applyInArrow(add, PIECES).collect()
+    pieces = [np.frombuffer(row["counts"], np.float32) for row in sorted(rows, key=lambda row: row["part"])]
+    return np.concatenate(pieces) if pieces else np.zeros(0, np.float32)
+
+
+PIECES = "part long, counts binary"
+
+
+def in_pieces(array: np.ndarray, parts: int = 16) -> pa.RecordBatch:
+    pieces = [x.astype(np.float32).tobytes() for x in np.array_split(array, parts)]
+    return pa.RecordBatch.from_pydict({"part": list(range(parts)), "counts": pieces})
