@@ -82,7 +82,7 @@ def candidates(docs: DataFrame, found: np.ndarray, sizes: list[int]) -> DataFram
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(batch.num_rows) + row_number), batch.column("doc_id"), pa.array(np.diff(words.first)),
                  lists(np.ascontiguousarray(both["hash"]), np.concatenate([[0], np.cumsum(counts)])),
-                 pa.compute.if_else(pa.array(counts > 0), batch.column("text"), None)],
+                 batch.column("text").take(pa.array(np.arange(batch.num_rows), mask=counts == 0))],
                 ["row", "doc_id", "n_words", "prints", "text"])
             row_number += batch.num_rows
 
