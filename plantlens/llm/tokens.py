@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -20,6 +21,8 @@ ship_by_value(__name__)
 
 END_ID = 0
 WORD_START = re.compile(r" (?=\S)")
+MARKS = string.punctuation.replace("'", "")
+PIECE = re.compile(rf"[{re.escape(MARKS)}]+|\n|[^{re.escape(MARKS)}\n]+")
 END = ""  # no word is empty
 
 
@@ -46,29 +49,42 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer, self.letters = tokenizer, byte_letters()
+        self.tokenizer, self.tokenize, self.letters = tokenizer, tokenizer.model.tokenize, byte_letters()
         self.ids, self.starts = array("I"), array("q", [0])
+        self.pieces: dict[str, list[int]] = {}
 
     def __missing__(self, word) -> int:
-        if word == END:
-            self.ids.append(END_ID)
-        elif isinstance(word, tuple):
+        if isinstance(word, tuple):
             self.ids.extend(self.tokenizer.encode(word[0], add_special_tokens=False).ids)
         elif word.isalpha():
-            self.ids.extend(self.of_letters(word))
-        elif word[:-1].isalpha() and word[-1] in ",.;:!?":
-            self.ids.extend(self.of_letters(word[:-1]))
-            self.ids.extend(self.tokenizer.encode(word[-1], add_special_tokens=False).ids)
+            self.ids.extend([token.id for token in self.tokenize("\u0120" + word)] if word.isascii() else self.of_piece(" " + word))
+        elif word == END:
+            self.ids.append(END_ID)
         else:
-            self.ids.extend(self.tokenizer.encode(" " + word, add_special_tokens=False).ids)
+            self.ids.extend(self.of_pieces(word))
         self.starts.append(len(self.ids))
-        self[word] = len(self.starts) - 2
-        return self[word]
+        self[word] = row = len(self.starts) - 2
+        return row
 
-    def of_letters(self, word: str) -> list[int]:
-        """A space and letters are a single piece, so the merges apply to it directly."""
-        spelled = (" " + word).encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(spelled)]
+    def of_piece(self, piece: str) -> list[int]:
+        """Letters with a space before them, or marks, are not split further, so the merges apply directly."""
+        if piece.isascii():
+            spelled = piece.replace(" ", "\u0120").replace("\n", "\u010a")
+        else:
+            spelled = piece.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenize(spelled)]
+
+    def of_pieces(self, word: str) -> list[int]:
+        """Words with marks and single line ends; anything else goes through the tokenizer whole."""
+        first, *rest = PIECE.findall(word)
+        if "\n\n" in word or word[-1] == "\n" or not all(x.isalpha() or x[0] in MARKS or x == "\n" for x in (first, *rest)):
+            return self.tokenizer.encode(" " + word, add_special_tokens=False).ids
+        ids = self.of_piece(" " + first)
+        for piece in rest:
+            if piece not in self.pieces:
+                self.pieces[piece] = self.of_piece(piece)
+            ids += self.pieces[piece]
+        return ids
 
 
 class TextEncoder:
@@ -77,7 +93,7 @@ class TextEncoder:
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, max_words: int = 400_000):
+    def __init__(self, definition: str, max_words: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.max_words, self.words = max_words, WordIds(self.tokenizer)
