@@ -123,18 +123,25 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ranks:
 
 
 def neighbour_pairs(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """A chain through the sets of each group, and for each group the smaller one it shares most shingles with."""
+    """A chain through the sets of each group, and for each group the smaller one it shares most shingles with.
+
+    Groups with next to nothing in common are left to the full comparison.
+    """
     inside = Window.partitionBy("n", "prefix_id").orderBy("node")
     chain = sets.select(F.col("node").alias("a"), F.lag("node").over(inside).alias("b")).where("b is not null")
     near = Window.partitionBy("token", F.floor(F.log(F.col("n")) * 4)).orderBy("n", "group")
     shared = (tokens.select(F.col("group").alias("a"), F.lag("group").over(near).alias("b"), "n", F.lag("n").over(near).alias("m"))
               .where(F.col("b").isNotNull() & (100 * F.col("m") >= percent * F.col("n")))
-              .groupBy("a", "b").count())
+              .groupBy("a", "b").agg(F.count("*").alias("count"), F.first("n").alias("n")).where("50 * count >= n"))
     return chain.unionByName(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
 
 
 def remaining_pairs(sets: DataFrame, tokens: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Every pair that shares a prefix shingle, fits in size and is not yet connected."""
+    """Every pair that may reach the threshold and is not yet connected.
+
+    Beyond the shorter-reaching prefix, at most the rest of that set can be shared. So the
+    number of shared prefix shingles bounds what two sets have in common.
+    """
     labelled = (sets.join(found, "node", "left")
                 .select("group", "node", F.coalesce("low", "node").alias("label")))
     labelled = saved(labelled, "near-duplicate-labels")
@@ -142,12 +149,12 @@ def remaining_pairs(sets: DataFrame, tokens: DataFrame, found: DataFrame, percen
     open_tokens = rows.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("token")
     rows = saved(rows.join(open_tokens, "token", "left_semi"), "near-duplicate-tokens")
     x, y = rows.alias("x"), rows.alias("y")
-    before = F.least("x.at", "y.at") + 1
-    most = before + F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) - 1
-    fits = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
-    groups = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & fits)
-              .select(F.col("x.group").alias("g"), F.col("x.label").alias("k"), F.col("y.group").alias("h"), F.col("y.label").alias("l"))
-              .distinct())
+    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    most = F.count("*") + F.max(F.ceil(F.lit(percent) * large / 100)) - 1
+    groups = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & (100 * small >= percent * large))
+              .groupBy(F.col("x.group").alias("g"), F.col("x.label").alias("k"), F.col("y.group").alias("h"), F.col("y.label").alias("l"))
+              .agg(most.alias("most"), F.max(F.col("x.n") + F.col("y.n")).alias("both"))
+              .where((100 + percent) * F.col("most") >= percent * F.col("both")).drop("most", "both"))
     members = labelled.select(F.col("group").alias("g"), F.col("label").alias("k"), F.col("node").alias("a"))
     return (groups.join(members, ["g", "k"])
             .join(members.select(F.col("g").alias("h"), F.col("k").alias("l"), F.col("a").alias("b")), ["h", "l"])
@@ -170,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     groups = filled.groupBy("n", "prefix_id").agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"))
     groups = saved(groups, "near-duplicate-groups")
     sets = saved(distinct.join(groups.drop("prefix"), ["n", "prefix_id"]), "near-duplicate-members")
-    tokens = groups.select("group", "n", F.posexplode("prefix").alias("at", "token"))
+    tokens = groups.select("group", "n", F.explode("prefix").alias("token"))
     links = verified(docs, neighbour_pairs(sets, tokens, percent), size, percent, ranks)
     more = verified(docs, remaining_pairs(sets, tokens, connected(links), percent), size, percent, ranks)
     found = connected(links.unionByName(more))
