@@ -40,12 +40,10 @@ def document_alerts(docs: DataFrame) -> DataFrame:
 def dedupe_resent(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Keep one document per group of copies equal in every field but the id (smallest id wins).
 
-    Grouping on all other columns with ``min(id)`` is a hash aggregate with map-side
-    combining; the kept ids are then semi-joined back to the documents.
+    The grouping columns are the document itself, so one aggregate gives the whole result.
     """
     others = [c for c in docs.columns if c != id_col]
-    keep = docs.groupBy(*[F.col(c) for c in others]).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return docs.join(keep, id_col, "left_semi")
+    return docs.groupBy(*[F.col(c) for c in others]).agg(F.min(id_col).alias(id_col)).select(*docs.columns)
 
 
 def silent_devices(devices: DataFrame, docs: DataFrame, as_of: dt.datetime, gap: dt.timedelta) -> DataFrame:

@@ -49,21 +49,32 @@ def _order_value(df: DataFrame, col: str) -> Column:
     return F.col(col).cast("long")
 
 
+def join_series(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join per-series values to rows; a null key or slice is a series or slice like any other."""
+    renamed = right.withColumnsRenamed({c: f"__on_{c}" for c in on})
+    same = [left[c].eqNullSafe(renamed[f"__on_{c}"]) for c in on]
+    return left.join(renamed, same, how).drop(*[f"__on_{c}" for c in on])
+
+
 def number_rows(df: DataFrame, key: str, order: list[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``__pos`` (1-based position within the key by ``order``) and ``__blk``."""
+    """Add ``__pos`` (1-based position within the key by ``order``) and ``__blk``.
+
+    Rows without a time come first, as in a window ordered by it.
+    """
     t = "__t"
     base = df.withColumn(t, _order_value(df, order[0]))
     stats = base.groupBy(key).agg(F.count(F.lit(1)).alias("__n"), F.min(t).alias("__t0"), F.max(t).alias("__t1"))
     slices = F.ceil(F.col("__n") * F.lit(SLICES_PER_BLOCK) / F.lit(block_rows))
     width = F.floor((F.col("__t1") - F.col("__t0")) / slices) + 1
     stats = stats.select(key, "__t0", width.alias("__w"))
-    sliced = base.join(stats, key).withColumn("__slice", F.floor((F.col(t) - F.col("__t0")) / F.col("__w")))
+    in_width = F.floor((F.col(t) - F.col("__t0")) / F.col("__w"))
+    sliced = join_series(base, stats, [key]).withColumn("__slice", F.coalesce(in_width, F.lit(-1)))
     sliced = sliced.drop("__t0", "__w")
     sizes = sliced.groupBy(key, "__slice").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.partitionBy(key).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(key, "__slice", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__off"))
     in_slice = Window.partitionBy(key, "__slice").orderBy(*order)
-    numbered = (sliced.join(offsets, [key, "__slice"])
+    numbered = (join_series(sliced, offsets, [key, "__slice"])
                 .withColumn(POS, F.col("__off") + F.row_number().over(in_slice))
                 .drop("__off", "__slice", t))
     return numbered.withColumn(BLK, F.floor((F.col(POS) - 1) / F.lit(block_rows)))
@@ -113,7 +124,7 @@ def carry_forward(numbered: DataFrame, key: str, cols: list[str], suffix: str =
     earlier = Window.partitionBy(key).orderBy(BLK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(key, BLK, *[F.last(f"__s_{c}", ignorenulls=True).over(earlier).getField("v").alias(f"__c_{c}")
                                        for c in cols])
-    out = out.join(carry, [key, BLK], "left")
+    out = join_series(out, carry, [key, BLK], "left")
     for c in cols:
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"__in_{c}"), F.col(f"__c_{c}")))
     return out.drop(*[f"__in_{c}" for c in cols], *[f"__c_{c}" for c in cols])
@@ -133,7 +144,7 @@ def carry_backward(numbered: DataFrame, key: str, cols: list[str], suffix: str =
     later = Window.partitionBy(key).orderBy(F.col(BLK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(key, BLK, *[F.last(f"__s_{c}", ignorenulls=True).over(later).getField("v").alias(f"__c_{c}")
                                        for c in cols])
-    out = out.join(carry, [key, BLK], "left")
+    out = join_series(out, carry, [key, BLK], "left")
     for c in cols:
         out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col(f"__in_{c}"), F.col(f"__c_{c}")))
     return out.drop(*[f"__in_{c}" for c in cols], *[f"__c_{c}" for c in cols])
@@ -143,25 +154,18 @@ def drop_internal(df: DataFrame) -> DataFrame:
     return df.drop(POS, BLK, HOME)
 
 
-def largest_series(df: DataFrame, key: str) -> int:
-    """Rows of the largest series (one small aggregate)."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
-    return int(top or 0)
-
-
 class Layout:
     """How a per-series computation is partitioned.
 
-    ``blocked`` is decided from a measured bound: when no series has more than
-    ``block_rows`` rows, a window per series is already balanced and is used as is
-    (one shuffle). Beyond that bound the series are cut into position blocks. Both
-    layouts give identical results; ``blocked`` can also be forced by the caller.
+    Series are cut into position blocks at every size of table. A caller who knows that all
+    series are short may pass ``blocked=False`` for a plain window per series, which gives
+    identical results with one shuffle.
     """
 
     def __init__(self, df: DataFrame, key: str, order: list[str], block_rows: int = DEFAULT_BLOCK_ROWS,
-                 blocked: bool | None = None):
+                 blocked: bool = True):
         self.key, self.order, self.block_rows = key, list(order), block_rows
-        self.blocked = largest_series(df, key) > block_rows if blocked is None else blocked
+        self.blocked = blocked
         if self.blocked:
             self.df = number_rows(df, key, self.order, block_rows)
         else:
@@ -198,5 +202,5 @@ class Layout:
     def series_rows(self, df: DataFrame, name: str) -> DataFrame:
         """Add the row count of each row's series."""
         if self.blocked:
-            return df.join(df.groupBy(self.key).agg(F.count(F.lit(1)).alias(name)), self.key)
+            return join_series(df, df.groupBy(self.key).agg(F.count(F.lit(1)).alias(name)), [self.key])
         return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(self.key)))

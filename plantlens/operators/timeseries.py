@@ -17,13 +17,13 @@ DEFAULT_KEY = "sensor_id"
 DEFAULT_ORDER = ["timestamp"]
 
 
-def _layout(df: DataFrame, key: str, order: list[str] | None, block_rows: int, blocked: bool | None) -> seq.Layout:
+def _layout(df: DataFrame, key: str, order: list[str] | None, block_rows: int, blocked: bool) -> seq.Layout:
     return seq.Layout(df, key, order or DEFAULT_ORDER, block_rows, blocked)
 
 
 def rolling_mean(df: DataFrame, cols: dict[str, str], n: int = 24, key: str = DEFAULT_KEY,
                  order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS,
-                 blocked: bool | None = None) -> DataFrame:
+                 blocked: bool = True) -> DataFrame:
     """Trailing mean over each row and the ``n - 1`` rows before it in its series.
 
     ``cols`` maps input columns to output names. Nulls are skipped; an all-null window
@@ -36,7 +36,7 @@ def rolling_mean(df: DataFrame, cols: dict[str, str], n: int = 24, key: str = DE
 
 def centered_trend(df: DataFrame, col: str, name: str, n: int = 24, key: str = DEFAULT_KEY,
                    order: list[str] | None = None, block_rows: int = seq.DEFAULT_BLOCK_ROWS,
-                   blocked: bool | None = None) -> DataFrame:
+                   blocked: bool = True) -> DataFrame:
     """Centred mean over positions i - n/2 .. i + n/2 - 1; null unless all n values exist."""
     back, ahead = n // 2, n - n // 2 - 1
     lay = _layout(df, key, order, block_rows, blocked)
@@ -48,7 +48,7 @@ def centered_trend(df: DataFrame, col: str, name: str, n: int = 24, key: str = D
 def flag_flatlines(df: DataFrame, col: str = "temperature_celsius", min_repeats: int = 6,
                    key: str = DEFAULT_KEY, order: list[str] | None = None,
                    block_rows: int = seq.DEFAULT_BLOCK_ROWS, flag: str = "maintenance_flag",
-                   blocked: bool | None = None) -> DataFrame:
+                   blocked: bool = True) -> DataFrame:
     """Flag runs of at least ``min_repeats`` rows that equal their predecessor.
 
     A row repeats when its value and its predecessor's are non-null and equal. A run is
@@ -71,7 +71,7 @@ def flag_flatlines(df: DataFrame, col: str = "temperature_celsius", min_repeats:
 
 
 def forward_fill(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: list[str] | None = None,
-                 block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool | None = None) -> DataFrame:
+                 block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool = True) -> DataFrame:
     """Carry each series' last known value forward into gaps; leading gaps stay null."""
     lay = _layout(df, key, order, block_rows, blocked)
     carried = lay.carry_forward(lay.df, cols, "__ff")
@@ -81,7 +81,7 @@ def forward_fill(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order:
 
 
 def interpolate(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: list[str] | None = None,
-                block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool | None = None) -> DataFrame:
+                block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool = True) -> DataFrame:
     """Linear interpolation by row position inside each series.
 
     A gap between known values at positions a and b takes v_a + (v_b - v_a)(i - a)/(b - a).
@@ -123,7 +123,7 @@ def alert_list(mean_temp: Column, mean_humidity: Column) -> Column:
 def replay_monitor(df: DataFrame, n: int = 5, key: str = DEFAULT_KEY, order: list[str] | None = None,
                    temp: str = "temperature_celsius", humidity: str = "humidity_percent",
                    pressure: str = "pressure_hpa", block_rows: int = seq.DEFAULT_BLOCK_ROWS,
-                   blocked: bool | None = None) -> DataFrame:
+                   blocked: bool = True) -> DataFrame:
     """Batch replay of the stream monitor: last-n means per sensor and the rule hits."""
     lay = _layout(df, key, order, block_rows, blocked)
     w = lay.frame(n - 1, 0)

@@ -101,9 +101,8 @@ FROM t LEFT JOIN j ON j.location = t.location AND j.date = t.date"""
 
 
 def hot_readings_last_maintenance(spark: SparkSession, data_dir: str, threshold: float = 38.0) -> DataFrame:
-    located = locate_readings(_t(spark, data_dir, "temp_readings"), _t(spark, data_dir, "stations"),
-                              _t(spark, data_dir, "sites"))
-    hot = located.where(F.col("temperature") > F.lit(threshold))
+    readings = _t(spark, data_dir, "temp_readings").where(F.col("temperature") > F.lit(threshold))
+    hot = locate_readings(readings, _t(spark, data_dir, "stations"), _t(spark, data_dir, "sites"))
     last = _t(spark, data_dir, "maintenance_jobs").groupBy("sensor_id").agg(F.max("job_date").alias("last_maintenance"))
     return hot.join(last, "sensor_id", "left").select(
         "reading_id", "sensor_id", "temperature", "recorded_at", "location", "last_maintenance")

@@ -27,8 +27,10 @@ class LoadGateError(RuntimeError):
     """A load gate failed; nothing was published."""
 
 
-def located_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return locate_readings(load_table(spark, data_dir, "temp_readings"),
+def located_readings(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Readings with their site's name; ``since`` is applied at the scan, before copies are removed."""
+    readings = load_table(spark, data_dir, "temp_readings")
+    return locate_readings(readings if since is None else readings.where(F.col("recorded_at") >= F.lit(since)),
                            load_table(spark, data_dir, "stations"),
                            load_table(spark, data_dir, "sites"))
 
@@ -100,9 +102,7 @@ FROM summary
 def weekly_trend(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2024, 4, 1),
                  months: int = 6) -> DataFrame:
     """Weekly mean temperature per site over the months before ``as_of``, hottest first."""
-    start = _minus_months(as_of, months)
-    readings = located_readings(spark, data_dir).where(F.col("recorded_at") >= F.lit(start))
-    return weekly_location_trend(readings)
+    return weekly_location_trend(located_readings(spark, data_dir, since=_minus_months(as_of, months)))
 
 
 def _minus_months(ts: dt.datetime, months: int) -> dt.datetime:

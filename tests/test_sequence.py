@@ -102,3 +102,27 @@ def test_resample_emits_empty_bins(spark):
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double")
     out = ts.resample(df, ["v"]).orderBy("bin_start").collect()
     assert [(r["v"], r["reading_count"]) for r in out] == [(2.0, 2), (None, 0), (None, 0), (None, 1)]
+
+
+@pytest.mark.parametrize("blocked", [False, True])
+def test_rows_without_sensor_or_time_are_kept(spark, blocked):
+    hours = [None, 0, 1, 1, 2]
+    rows = [(None if h is None else T0 + dt.timedelta(hours=h), sensor, v)
+            for sensor in ("s", None) for h, v in zip(hours, [5.0, None, 1.0, 1.0, None])]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double")
+    out = ts.forward_fill(df, ["v"], block_rows=2, blocked=blocked).collect()
+    assert sorted((r["v"] for r in out)) == [1.0] * 6 + [5.0] * 4
+
+
+def test_burst_in_a_sparse_series_is_numbered_in_order(spark):
+    seconds = [*range(50), 1_000_000]
+    rows = [(T0 + dt.timedelta(seconds=s), "s", float(i) if i % 10 == 0 else None) for i, s in enumerate(seconds)]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double")
+    assert by_time(ts.forward_fill(df, ["v"], block_rows=4), "v") == [float(i // 10 * 10) for i in range(51)]
+
+
+def test_cascade_follows_the_order_of_steps(spark):
+    rows = [(T0 + dt.timedelta(hours=i), "s", v) for i, v in enumerate([1.0, None, 3.0])]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double")
+    assert by_time(impute_cascade(df, ["v"], steps=("interpolate", "forward_fill")), "v") == [1.0, 2.0, 3.0]
+    assert by_time(impute_cascade(df, ["v"], steps=("forward_fill", "interpolate")), "v") == [1.0, 1.0, 3.0]
