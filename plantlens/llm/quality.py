@@ -49,7 +49,7 @@ def describe_texts(docs: DataFrame) -> DataFrame:
     hashed = split.select("*", F.sort_array(F.transform(
         F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0))),
         lambda word, i: F.struct(F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("place")))).alias("_runs"),
-        F.array_remove(F.transform("_words", lambda word: F.array_position(F.lit(WORD_LIST), word)), 0).alias("_common"),
+        F.transform(F.filter("_words", lambda word: word.isin(WORD_LIST)), lambda word: F.array_position(F.lit(WORD_LIST), word)).alias("_common"),
         F.regexp_replace("_others", SPACE, "").alias("_marks"))
     number, others, marks = F.size("_common"), F.length("_others"), F.length("_marks")
     counts = [F.length(text) - others, others - marks, *(without("_marks", pattern) for pattern in CLASSES.values())]
@@ -61,7 +61,7 @@ def describe_texts(docs: DataFrame) -> DataFrame:
         repeated_words(F.col("_runs")).cast("long").alias("n_repeat_words"), F.array(*counts).alias("classes"), F.length(text).alias("_length"),
         F.transform(F.lit([*range(1, len(WORD_LIST) + 1)]).cast("array<long>"),
                     lambda place: number - F.size(F.array_remove("_common", place))).alias("common")).select(
-        *docs.columns, *COUNTS, with_rest("classes", "_length"), with_rest("common", "n_words"))
+        *docs.columns, *COUNTS, F.col("_length").alias("n_characters"), with_rest("classes", "_length"), with_rest("common", "n_words"))
 
 
 def without(text: str, pattern: str) -> Column:
@@ -83,9 +83,8 @@ def references(described: DataFrame) -> dict[str, dict[str, list[float]]]:
     return {row["lang"]: {name: [float(x) / max(1, sum(row[name])) for x in row[name]] for name in sizes} for row in rows}
 
 
-def distance(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a histogram and the shares of a reference."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+def distance(counts: Column, total: Column, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (0 to 1) between a histogram, which adds up to ``total``, and the shares of a reference."""
 
     def part(count: Column, share: Column) -> Column:
         own = count / total
@@ -97,8 +96,8 @@ def distance(counts: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def nearest(counts: Column, shares: list[list[float]]) -> Column:
-    distances = [distance(counts, share) for share in shares if sum(share)]
+def nearest(counts: Column, total: Column, shares: list[list[float]]) -> Column:
+    distances = [distance(counts, total, share) for share in shares if sum(share)]
     return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
 
@@ -112,9 +111,9 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     shares = references(described)
     counted = described.select(
         "*", ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
-        F.when(F.col("word_chars") >= MIN_CHARACTERS, nearest(F.col("classes"), [x["classes"] for x in shares.values()])).alias("class_distance"),
+        F.when(F.col("word_chars") >= MIN_CHARACTERS, nearest(F.col("classes"), F.col("n_characters"), [x["classes"] for x in shares.values()])).alias("class_distance"),
         F.when(F.col("n_words") >= MIN_JUDGED_WORDS,
-               nearest(F.col("common"), [x["common"] for x in shares.values()])).alias("word_distance"))
+               nearest(F.col("common"), F.col("n_words"), [x["common"] for x in shares.values()])).alias("word_distance"))
     fits = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)
     return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                           (~F.col("base_failed") & fits).alias("kept"), "class_distance", "word_distance")
