@@ -167,6 +167,16 @@ def test_text_scores(docs, rows):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_text_scores_follow_the_order_of_words(spark):
+    """Made-up texts in which each word always has the same successor; two orders of the same words are scored."""
+    circle = "red green blue white black".split()
+    texts = [" ".join((circle * 9)[i % 5:][:40]) for i in range(40)]
+    rows = [(i, text, False) for i, text in enumerate(texts)] + [(40, " ".join(circle * 3), True), (41, " ".join(circle[::-1] * 3), True)]
+    scored = {row.doc_id: row for row in mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert scored[40].base_score == pytest.approx(scored[41].base_score) and scored[40].score > scored[41].score + 5
+    assert scored[40].bits_per_byte == pytest.approx(-scored[40].score / np.log10(2) / (len(rows[40][1]) + 2))
+
+
 def test_archives_round_trip(spark):
     """Made-up pages: equal payloads, a null page, a null address."""
     pages = [(i, None if i == 4 else f"http://B.example/{i % 3}", None if i == 7 else f"<p>é {i % 5}</p>") for i in range(40)]
