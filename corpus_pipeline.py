@@ -18,6 +18,7 @@ from plantlens.llm.shared import saved, table
 from plantlens.llm.tokens import tokenizer_file
 
 MIN_LANGUAGE_SCORE = 0.5
+PASSAGE_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts; a character cut in half goes too."""
-    kept = remove_repeats(docs).where("n_removed > 0").select(
+    """Cut passages of over 50 words that occur more than once out of the texts; a character cut in half goes too."""
+    kept = remove_repeats(docs, PASSAGE_WORDS).where("n_removed > 0").select(
         F.col("doc_id").alias("_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("_text"))
     text = F.when(F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("text"))
     changed = {"text": text, **({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})}

@@ -1,11 +1,14 @@
 """Removal of long repeated passages, exact to the byte, over a sparse suffix array.
 
-A passage is any string of ``LENGTH`` bytes that starts at two places. Every such string
-holds an anchor, the place of the smallest hash of ``GRAM`` bytes, and equal strings have
-the same one. So only suffixes that start at anchors whose ``GRAM`` bytes occur again are
+A passage is any string of ``length`` bytes that starts at two places. Every such string
+holds an anchor, the place of the smallest hash of ``gram`` bytes, and equal strings have
+the same one. So only suffixes that start at anchors whose ``gram`` bytes occur again are
 sorted, together with the reversed texts before them. In both orders equal truncations are
 neighbours; a string occurs twice where the part before and the part after its anchor both
 agree with those of another place. Places with the same surroundings are compared once.
+
+Passages can also be given by their number of words. Then strings as short as so many words
+can be are looked for, and the words inside them are compared.
 """
 
 from __future__ import annotations
@@ -20,41 +23,45 @@ from pyspark.sql import functions as F
 
 from plantlens.llm.shared import passes, saved, sieve, small_batches, table
 from plantlens.llm.suffixes import deep_shallow_sort
-from plantlens.llm.words import BASE, mixed, powers, text_bytes
+from plantlens.llm.words import BASE, Words, mixed, powers, text_bytes
 from plantlens.workers import ship_by_value
 
 ship_by_value(__name__)
 
 LENGTH = 400
 GRAM = 100
-BEFORE = LENGTH - GRAM
 PLACE_BITS = 28
 SIEVE = 22
 BATCH = 1 << 21
 
 
-def gram_hashes(raw: np.ndarray) -> np.ndarray:
-    """The hash of the ``GRAM`` bytes from every position on."""
+def sums_of_bytes(raw: np.ndarray) -> np.ndarray:
+    """Up to every position: the sum of a random number per byte times a power of its place."""
     letters = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[raw] * powers(BASE, len(raw)), dtype=np.uint64)])
-    return mixed((total[GRAM:] - total[:-GRAM]) * powers(pow(BASE, -1, 1 << 64), len(raw) - GRAM + 1))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[raw] * powers(BASE, len(raw)), dtype=np.uint64)])
+
+
+def gram_hashes(raw: np.ndarray, gram: int) -> np.ndarray:
+    """The hash of the ``gram`` bytes from every position on."""
+    total = sums_of_bytes(raw)
+    return mixed((total[gram:] - total[:-gram]) * powers(pow(BASE, -1, 1 << 64), len(raw) - gram + 1))
 
 
-def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text row, place and hash of the anchors of all strings of ``LENGTH`` bytes within one text."""
-    if len(raw) < LENGTH:
+def anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text row, place and hash of the anchors of all strings of ``length`` bytes within one text."""
+    if len(raw) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = gram_hashes(raw)
+    hashes = gram_hashes(raw, gram)
     mask = np.uint64((1 << PLACE_BITS) - 1)
     least, span = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1
-    while 2 * span <= BEFORE + 1:
+    while 2 * span <= length - gram + 1:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    rest = BEFORE + 1 - span
+    rest = length - gram + 1 - span
     least = np.minimum(least[:len(least) - rest], least[rest:])
     places = []
-    for row in np.flatnonzero(np.diff(offsets) >= LENGTH):
-        found = least[offsets[row]:offsets[row + 1] - LENGTH + 1]
+    for row in np.flatnonzero(np.diff(offsets) >= length):
+        found = least[offsets[row]:offsets[row + 1] - length + 1]
         found = (found[np.concatenate([[True], found[1:] != found[:-1]])] & mask).astype(np.int64)
         found = np.unique(found)
         places.append((np.full(len(found), row), found))
@@ -68,16 +75,16 @@ def digest(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-def anchor_hashes(docs: DataFrame) -> DataFrame:
+def anchor_hashes(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH):
-            hashes = anchors(*text_bytes(batch.column("text")))[2]
+            hashes = anchors(*text_bytes(batch.column("text")), length, gram)[2]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["anchor"])
 
     return docs.select("text").mapInArrow(scan, "anchor long")
 
 
-def surroundings(docs: DataFrame, found: np.ndarray) -> DataFrame:
+def surroundings(docs: DataFrame, found: np.ndarray, length: int, gram: int) -> DataFrame:
     """Every anchor that may occur again: its text, its place, and the bytes around it.
 
     A task writes equal surroundings out only once; later rows name them by ``context``.
@@ -87,14 +94,14 @@ def surroundings(docs: DataFrame, found: np.ndarray) -> DataFrame:
         written: set[bytes] = set()
         for batch in small_batches(batches, "text", BATCH):
             raw, offsets = text_bytes(batch.column("text"))
-            row, at, hashes = anchors(raw, offsets)
+            row, at, hashes = anchors(raw, offsets, length, gram)
             kept = passes(found, hashes)
             data, texts, rows = raw.tobytes(), {}, []
             for i, place, anchor in zip(row[kept].tolist(), at[kept].tolist(), hashes[kept].view(np.int64).tolist()):
                 start, end = int(offsets[i]), int(offsets[i + 1])
                 if i not in texts:
                     texts[i] = digest(data[start:end])
-                before, after = data[max(start, place - BEFORE):place][::-1], data[place:min(end, place + LENGTH)]
+                before, after = data[max(start, place - length + gram):place][::-1], data[place:min(end, place + length)]
                 name = digest(len(before).to_bytes(2) + before + after)
                 new = name not in written
                 written.add(name)
@@ -115,27 +122,27 @@ def classes(order: np.ndarray, shared: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def covered(anchor: np.ndarray, before: list[bytes], after: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def covered(anchor: np.ndarray, before: list[bytes], after: list[bytes], counts: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """How far repeated strings reach before and after each anchor (0, 0: none does)."""
     left, right = np.zeros(len(anchor), np.int64), np.zeros(len(anchor), np.int64)
     sizes = np.array([[len(x), len(y)] for x, y in zip(before, after)], np.int64)
-    twice = (counts > 1) & (sizes.sum(axis=1) >= LENGTH)
+    twice = (counts > 1) & (sizes.sum(axis=1) >= length)
     left[twice], right[twice] = sizes[twice].T
     sorted_before = deep_shallow_sort(anchor, before)
-    sorted_after = deep_shallow_sort(anchor, [x[GRAM:] for x in after])
+    sorted_after = deep_shallow_sort(anchor, [x[gram:] for x in after])
     longest = []
     for order, shared in (sorted_before, sorted_after):
         most = np.empty(len(order), np.int64)
         most[order] = np.maximum(shared, np.append(shared[1:], -1))
         longest.append(most)
-    able = np.flatnonzero((longest[0] >= 0) & (longest[0] + longest[1] >= BEFORE))
-    for reach in range(BEFORE + 1) if len(able) else ():
-        pair = (classes(*sorted_before, reach)[able] << 32) | classes(*sorted_after, BEFORE - reach)[able]
+    able = np.flatnonzero((longest[0] >= 0) & (longest[0] + longest[1] >= length - gram))
+    for reach in range(length - gram + 1) if len(able) else ():
+        pair = (classes(*sorted_before, reach)[able] << 32) | classes(*sorted_after, length - gram - reach)[able]
         order = np.argsort(pair)
         same = pair[order][1:] == pair[order][:-1]
         again = able[order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]]
         left[again] = np.maximum(left[again], reach)
-        right[again] = np.maximum(right[again], LENGTH - reach)
+        right[again] = np.maximum(right[again], length - reach)
     return left, right
 
 
@@ -155,12 +162,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> I
         yield pa.Table.from_batches(held)
 
 
-def repeated_reach(places: DataFrame) -> DataFrame:
+def repeated_reach(places: DataFrame, length: int, gram: int) -> DataFrame:
     """Per context with a repeated string: how far such strings reach around the anchor."""
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor", 20_000):
-            left, right = covered(rows["anchor"].to_numpy(), rows["before"].to_pylist(), rows["after"].to_pylist(), rows["n"].to_numpy())
+            left, right = covered(rows["anchor"].to_numpy(), rows["before"].to_pylist(), rows["after"].to_pylist(), rows["n"].to_numpy(), length, gram)
             hit = pa.array(right > 0)
             yield from pa.table({"context": rows["context"], "left": left, "right": right}).filter(hit).to_batches()
 
@@ -170,19 +177,58 @@ def repeated_reach(places: DataFrame) -> DataFrame:
             .mapInArrow(reach, "context binary, left long, right long"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove from ``docs`` (doc_id, text) every byte inside a string of ``LENGTH`` bytes that also starts elsewhere.
-
-    All copies go, the first one too, and places in the same text count. Returns doc_id, the
-    kept bytes, n_bytes, n_removed and n_spans. A null text is empty. Repeated rows are copies
-    of each other. What is kept may end inside a character, as passages are strings of bytes.
+def repeated_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
+    """Per text (text_id): where strings of ``length`` bytes lie that also start elsewhere, sorted by start."""
+    again = anchor_hashes(docs, length, gram).groupBy("anchor").count().where("count > 1")
+    places = saved(surroundings(docs, sieve(again, "anchor", SIEVE), length, gram), "repeated-places")
+    reach = saved(repeated_reach(places, length, gram), "repeated-reach")
+    return (places.select("text_id", "place", "context").join(reach, "context")
+            .select("text_id", F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")).alias("span"))
+            .groupBy("text_id").agg(F.sort_array(F.collect_set("span")).alias("spans")))
+
+
+def passages(text: bytes, spans: list[dict], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of all runs of ``words`` words inside ``spans``, and of ``LENGTH`` bytes with fewer words."""
+    raw = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(raw) + 1, np.int64)
+    for span in spans:
+        inside[span["start"]:span["end"]] = 1
+    inside = np.concatenate([[0], np.cumsum(inside)])
+    found = Words(pa.array([text], pa.binary()))
+    start, end = found.start[:max(0, len(found.start) - words + 1)], found.end[words - 1:]
+    byte = np.arange(max(0, len(raw) - LENGTH + 1))
+    few = byte[np.searchsorted(found.end, byte + LENGTH, side="right") - np.searchsorted(found.start, byte) < words]
+    start, end = np.concatenate([start, few]), np.concatenate([end, few + LENGTH])
+    kept = inside[end] - inside[start] == end - start
+    start, end = start[kept], end[kept]
+    total = sums_of_bytes(raw)
+    back = powers(pow(BASE, -1, 1 << 64), len(raw) + 1)[start]
+    return start, end, mixed((total[end] - total[start]) * back ^ (end - start).astype(np.uint64))
+
+
+def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
+    """Per text (text_id): where passages of ``words`` words lie, or of ``LENGTH`` bytes, that also start elsewhere.
+
+    So many words have at least ``2 * words - 1`` bytes. All repeated strings of that size are
+    found first; only runs of words inside them are compared.
     """
-    again = anchor_hashes(docs).groupBy("anchor").count().where("count > 1")
-    places = saved(surroundings(docs, sieve(again, "anchor", SIEVE)), "repeated-places")
-    reach = saved(repeated_reach(places), "repeated-reach")
-    spans = (places.select("text_id", "place", "context").join(reach, "context")
-             .select("text_id", F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")).alias("span"))
-             .groupBy("text_id").agg(F.sort_array(F.collect_set("span")).alias("spans")))
+    least = 2 * words - 1
+    likely = named_texts(docs).join(repeated_spans(docs, least, least // 2), "text_id").select("text_id", "bytes", "spans")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "bytes", BATCH):
+            for name, text, spans in zip(*(batch.column(c).to_pylist() for c in ("text_id", "bytes", "spans"))):
+                start, end, key = passages(text, spans, words)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(key), pa.binary()), pa.array(start), pa.array(end), pa.array(key.view(np.int64))],
+                                                 ["text_id", "start", "end", "passage"])
+
+    found = saved(likely.mapInArrow(scan, "text_id binary, start long, end long, passage long"), "repeated-words")
+    again = found.groupBy("passage").count().where("count > 1").select("passage")
+    return found.join(again, "passage", "left_semi").groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def named_texts(docs: DataFrame) -> DataFrame:
+    """The bytes of each text (null: none) and their digest: doc_id, bytes, text_id."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -190,6 +236,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             ids = pa.array([digest(x.as_buffer()) for x in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, ids], ["doc_id", "bytes", "text_id"])
 
+    key = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(name, f"doc_id {key}, bytes binary, text_id binary")
+
+
+def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """Remove from ``docs`` (doc_id, text) every byte inside a string of ``LENGTH`` bytes that also starts elsewhere.
+
+    With ``words``, passages of so many words go as well, however short they are.
+    All copies go, the first one too, and places in the same text count. Returns doc_id, the
+    kept bytes, n_bytes, n_removed and n_spans. A null text is empty. Repeated rows are copies
+    of each other. What is kept may end inside a character, as passages are strings of bytes.
+    """
+    spans = repeated_word_spans(docs, words) if words else repeated_spans(docs, LENGTH, GRAM)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes"):
             rows = []
@@ -207,8 +267,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    named = docs.select("doc_id", "text").mapInArrow(name, f"doc_id {key}, bytes binary, text_id binary")
-    return (named.join(spans, "text_id", "left").select("doc_id", "bytes", "spans")
+    return (named_texts(docs).join(spans, "text_id", "left").select("doc_id", "bytes", "spans")
             .mapInArrow(cut, f"doc_id {key}, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 

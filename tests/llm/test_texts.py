@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from plantlens.llm import chat, decontamination, language, mixing, near_duplicates, packing, quality, repeats, token_files, warc
 from plantlens.llm.suffixes import common_length, deep_shallow_sort
 from plantlens.llm.tokens import tokenizer_file
@@ -137,6 +138,20 @@ def test_repeated_passages_to_the_byte(docs, rows):
     assert sum(row[2] for row in expected) > 0
 
 
+def test_passages_of_51_words_are_cut(spark):
+    """Made-up words: passages of 51 and 50 short words and one long string without spaces, each in two texts."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(1, 6)))
+    long, short, solid = " ".join(word() for _ in range(51)), " ".join(word() for _ in range(50)), "".join(rng.choices("abcdefgh", k=450))
+    assert len(long) < 400
+    texts = [f"{a}{i}x {passage} y{i}{a}" for passage in (long, short, solid) for i, a in enumerate((word(), word()))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    assert [kept[i] for i in (2, 3)] == texts[2:4]
+    assert [kept[i] for i in (0, 1)] == [texts[i].replace(long, "") for i in (0, 1)]
+    assert all(len(kept[i]) < 60 and solid[100:300] not in kept[i] for i in (4, 5))
+
+
 def test_quality_counts_and_clean_text(docs, rows):
     expected = []
     for doc_id, text, *_ in rows:
