@@ -6,7 +6,7 @@ Stages return the columns of documents; the last one returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlens.llm.decontamination import find_benchmark_passages
@@ -21,6 +21,11 @@ MIN_LANGUAGE_SCORE = 0.5
 PASSAGE_WORDS = 51
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, in the order of ids: different texts may share an id or have none."""
+    return F.struct(F.col("doc_id").isNull().alias("absent"), F.col("doc_id").alias("id"), F.md5("text").alias("text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those that no learned language fits."""
     found = predict_languages(docs, train_on_documents(docs))
@@ -28,27 +33,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group; rows that repeat an id count once."""
-    groups = near_duplicate_groups(docs)
+    """Keep the document with the smallest id of each near-duplicate group."""
+    groups = near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text"))
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
-            .select(*docs.columns))
+    return (docs.withColumn("_row", row_key()).join(first, F.col("_row").eqNullSafe(F.col("_first")), "left_semi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur more than once out of the texts; a character cut in half goes too."""
-    kept = remove_repeats(docs, PASSAGE_WORDS).where("n_removed > 0").select(
-        F.col("doc_id").alias("_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("_text"))
+    kept = remove_repeats(docs.select(row_key().alias("doc_id"), "text"), PASSAGE_WORDS).where("n_removed > 0").select(
+        F.col("doc_id").alias("_id"), F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "").alias("_text")).dropDuplicates(["_id"])
     text = F.when(F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("text"))
     changed = {"text": text, **({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})}
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left").withColumns(changed).select(*docs.columns)
+    return docs.join(kept, row_key().eqNullSafe(F.col("_id")), "left").withColumns(changed).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, table(spark, data_dir, "benchmark"))
+    found = find_benchmark_passages(docs.select(row_key().alias("doc_id"), "text"), table(spark, data_dir, "benchmark"))
     hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti").select(*docs.columns)
+    return docs.join(hit, row_key().eqNullSafe(F.col("_hit")), "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

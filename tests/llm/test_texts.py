@@ -114,6 +114,15 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     same(near_duplicates.near_duplicate_groups(docs, 4, 85).collect(), [(row[0], len(s), first[g]) for row, s, g in zip(rows, sets, group)])
 
 
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    """Made-up rows: different texts with no id or the same one, and copies of one text under several ids."""
+    texts = [" ".join(f"{word}{i}" for word in "one two three four five six".split()) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (9, texts[3]), (None, texts[4]), (8, texts[4]), (5, texts[5])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    same(corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect(),
+         [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (5, texts[5])])
+
+
 def test_deep_shallow_sort():
     rng = random.Random(2)
     base = bytes(rng.choices(b"ab", k=80))
@@ -152,6 +161,16 @@ def test_passages_of_51_words_are_cut(spark):
     assert all(len(kept[i]) < 60 and solid[100:300] not in kept[i] for i in (4, 5))
 
 
+def test_later_stages_tell_rows_with_one_id_apart(spark, tmp_path):
+    """Made-up texts without ids or with the same one; some hold a repeated passage or a benchmark item."""
+    passage, item = " ".join(f"w{i}" for i in range(60)), " ".join(f"q{chr(97 + i)}" for i in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, f"{name} {i}") for i in (None, 4) for name in ("first", "second")]
+    table = spark.createDataFrame([*rows, (None, f"a {passage}"), (4, f"b {passage}"), (None, item), (4, f"{item} c")], "doc_id long, text string")
+    cut = corpus_pipeline.cut_repeated_passages(spark, table, str(tmp_path))
+    same(corpus_pipeline.drop_benchmark_passages(spark, cut, str(tmp_path)).collect(), [*rows, (None, "a "), (4, "b ")])
+
+
 def test_quality_counts_and_clean_text(docs, rows):
     expected = []
     for doc_id, text, *_ in rows:
