@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.shared import small_batches, table
@@ -138,13 +138,19 @@ def train(texts: list[str], labels: list[str], rounds: int = 4, span: int = 24,
     return Model(languages, weights, transitions)
 
 
-def train_on_documents(docs: DataFrame, sample_rows: int = 800) -> Model | None:
-    """Train on at most ``sample_rows`` labelled documents (doc_id, text, lang), the same ones at every run.
+def train_on_documents(docs: DataFrame, language_rows: int = 200) -> Model | None:
+    """Train on ``language_rows`` different texts of each language (doc_id, text, lang), the same ones at every run.
 
+    They have the smallest hashes of their language; a language with fewer texts gives all.
     None if no document has both a text and a language.
     """
-    rows = (docs.where("text is not null and lang is not null").select("text", "lang")
-            .orderBy(F.xxhash64("text"), "lang").limit(sample_rows).collect())
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    texts = labelled.select("lang", "hash").distinct()
+    likely = F.col("hash") <= F.lit(4.0 * language_rows) / F.col("count") * 2.0 ** 64 - 2.0 ** 63
+    first = texts.join(texts.groupBy("lang").count(), "lang").where(likely)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = first.withColumn("place", place).where(F.col("place") <= language_rows).select("lang", "hash")
+    rows = sorted(labelled.join(chosen, ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text")).collect())
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 

@@ -188,6 +188,14 @@ def test_language_on_held_out_documents(spark, small):
     assert right > 0.97
 
 
+def test_copies_do_not_crowd_out_languages(spark):
+    """Made-up texts: 900 copies of the one with the smallest hash, and a language with a single text."""
+    texts = spark.createDataFrame([(f"some words number {i}",) for i in range(20)], "text string").orderBy(F.xxhash64("text"))
+    first, *_, last = [row.text for row in texts.collect()]
+    rows = [(i, first, "en") for i in range(900)] + [(900, last, "de")]
+    assert language.train_on_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["de", "en"]
+
+
 def test_text_scores(docs, rows):
     scored = mixing.score_texts(docs.withColumn("held_out", F.col("doc_id") % 5 == 0), "lang").collect()
     tokens = {row[0]: [*SPACED.findall(lower(row[1])), "\n"] for row in rows}
