@@ -120,12 +120,14 @@ def links_across(bits: DataFrame) -> DataFrame:
 
 def similar_fingerprints(bits: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints of ``bits`` within four bits of each other."""
-    entries = index(bits)
+    tasks = int(bits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = index(bits.repartition(tasks))
     lists = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("bits").alias("a"), F.max("bits").alias("b")).where("n > 1")
     lists = saved(lists, "simhash-lists")
     pairs = lists.where((F.col("n") == 2) & near("a", "b")).select("a", "b")
-    some = entries.join(lists.where(F.col("n").between(3, crowd)).select("key"), "key")
-    many = entries.join(lists.where(F.col("n") > crowd).select("key"), "key", "left_semi").select("bits").distinct()
+    longer = saved(lists.where("n > 2").select("key", "n"), "simhash-longer-lists")
+    some = entries.join(longer.where(F.col("n") <= crowd).select("key"), "key")
+    many = entries.join(longer.where(F.col("n") > crowd).select("key"), "key", "left_semi").select("bits").distinct()
     return (pairs.unionByName(links_within(some.groupBy("key").agg(F.collect_list("bits").alias("members")).select("members")))
             .unionByName(links_across(many)).distinct())
 
