@@ -129,9 +129,8 @@ def prefix_trie(turns: DataFrame, members: DataFrame) -> DataFrame:
                              "saved_tokens": (F.col("n_convs") - 1) * F.col("bytes")}))
     measures = ["n_leaves", "saved_tokens"]
     below = with_subtree_totals(saved(counted.where("place >= 0"), "trie-totals"), rows, size, measures)
-    top = (below.where("place = 0").groupBy(F.lit(ROOT).alias("name")).agg(*(F.sum(x).alias(f"all_{x}") for x in measures)))
-    whole = (counted.where("place < 0").join(top, "name", "left")
-             .withColumns({x: F.col(x) + F.coalesce(f"all_{x}", F.lit(0)) for x in measures}).select(*below.columns))
+    top = below.where("place = 0").agg(*(F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in measures)).first()
+    whole = counted.where("place < 0").withColumns({x: F.col(x) + F.lit(top[x]) for x in measures}).select(*below.columns)
 
     turnless = members.join(rows.select("conv_id"), "conv_id", "left_anti").select("conv_id", F.lit(ROOT).alias("name"))
     ends = id_digests(rows.where("last").select("conv_id", "name").unionByName(turnless))
