@@ -135,6 +135,18 @@ READING_MESSAGE = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+# Device documents as received, one JSON object per line.
+DEVICE_DOCS_JSON = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Sensor specification files, each a JSON array of nested objects.
+SENSOR_SPECS = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("content", T.StringType()),
+])
+
 TABLES = {
     "sensor_readings": SENSOR_READINGS,
     "sensor_messages": SENSOR_MESSAGES,
@@ -148,6 +160,8 @@ TABLES = {
     "devices": DEVICES,
     "device_docs": DEVICE_DOCS,
     "device_alerts": DEVICE_ALERTS,
+    "device_docs_json": DEVICE_DOCS_JSON,
+    "sensor_specs": SENSOR_SPECS,
 }
 
 MEASURES = ["temperature_celsius", "humidity_percent", "pressure_hpa", "air_quality_aqi"]
