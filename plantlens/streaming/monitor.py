@@ -96,9 +96,9 @@ def window_mean(m: str) -> Column:
     return F.when(F.col(f"count_{m}") > 0, total / F.col(f"count_{m}").cast(T.DecimalType(10, 0)))
 
 
-def monitor_rows(averages: DataFrame) -> DataFrame:
+def monitor_rows(averages: DataFrame, *more: str) -> DataFrame:
     """Result rows: current values, means rounded half away from zero, and the alerts
-    from the unrounded means."""
+    from the unrounded means; columns named in ``more`` are kept too."""
     means = {m: window_mean(m) for m in MEASURES}
     return averages.select(
         "topic_partition", "msg_offset", "sensor_id", "location", "timestamp",
@@ -106,6 +106,7 @@ def monitor_rows(averages: DataFrame) -> DataFrame:
         F.struct(*[F.round(means[m], 2).cast(T.DoubleType()).alias(m) for m in MEASURES]).alias("moving_avg"),
         "window_size",
         alert_list(means["temperature"], means["humidity"]).alias("alerts"),
+        *more,
     )
 
 
