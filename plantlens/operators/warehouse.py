@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class LoadGateError(RuntimeError):
+    """A load gate failed; nothing was published. ``checks`` holds the rows of the checks made."""
+
+    def __init__(self, message: str, checks: DataFrame | None = None):
+        super().__init__(message)
+        self.checks = checks
+
+
 def locate_readings(readings: DataFrame, stations: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per reading_id, located at its station's site name; unmatched readings drop out.
 

@@ -1,21 +1,19 @@
-"""Warehouse jobs: the daily location summary, its metrics, the incremental daily load,
-staging, gates and reconciliation against the weather feed."""
+"""Warehouse queries: the daily location summary, its metrics and reconciliation against the weather feed."""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantlens.operators.rollups import daily_location_summary, summary_metrics, weekly_location_trend
-from plantlens.operators.warehouse import attach_weather, locate_readings, quality_flag
+from plantlens.operators.warehouse import LoadGateError, locate_readings
 from plantlens.operators.totals import with_totals
 from plantlens.session import run_folder
-from plantlens.sources.snapshots import overwrite_partitions, replace_table
+from plantlens.sources.snapshots import replace_table
 from plantlens.sources.tables import load_table
 
 log = logging.getLogger(__name__)
@@ -23,10 +21,6 @@ log = logging.getLogger(__name__)
 SUMMARY_COLUMNS = ["location", "date", "avg_temp", "min_temp", "max_temp", "reading_count"]
 
 
-class LoadGateError(RuntimeError):
-    """A load gate failed; nothing was published."""
-
-
 def located_readings(spark: SparkSession, data_dir: str, since: dt.datetime | None = None) -> DataFrame:
     """Readings with their site's name; ``since`` is applied at the scan, before copies are removed."""
     readings = load_table(spark, data_dir, "temp_readings")
@@ -110,222 +104,6 @@ def _minus_months(ts: dt.datetime, months: int) -> dt.datetime:
     return ts.replace(year=ts.year + y, month=m + 1)
 
 
-# --- incremental daily load ---------------------------------------------------------
-
-TARGET_COLUMNS = ["location", "date", "avg_temp", "min_temp", "max_temp", "moving_avg_3day", "reading_count",
-                  "weather_condition", "weather_avg_temp", "quality_flag", "created_at"]
-
-
-class Warehouse:
-    """A warehouse database holding the daily summary target and the staging tables.
-
-    The target is a managed table partitioned by date. Each load replaces the date
-    partitions it covers (dynamic partition overwrite), drops partitions left without
-    rows, and refreshes the moving average of the next two rows of each location.
-    Besides the published columns it keeps the exact sum of hundredths per row, so the
-    moving average of later loads never re-reads raw readings.
-    """
-
-    def __init__(self, spark: SparkSession, database: str):
-        self.spark, self.database = spark, database
-
-    @classmethod
-    def create(cls, spark: SparkSession, location: str) -> "Warehouse":
-        database = f"warehouse_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
-        return cls(spark, database)
-
-    @property
-    def target(self) -> str:
-        return f"{self.database}.daily_summary"
-
-    def summary(self) -> DataFrame:
-        return self.spark.table(self.target).select(*TARGET_COLUMNS)
-
-    def stage(self, tables: dict[str, DataFrame]) -> DataFrame:
-        """Replace the staging tables and return (table_name, row_count, passed)."""
-        rows = []
-        for name, df in tables.items():
-            df.write.mode("overwrite").saveAsTable(f"{self.database}.staging_{name}")
-            n = self.spark.table(f"{self.database}.staging_{name}").count()
-            rows.append((name, n, n > 0))
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
-
-    def staged(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.staging_{name}")
-
-
-def staging_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Typed staging copies: sensors with their site name, readings as is, weather as is."""
-    stations, sites = load_table(spark, data_dir, "stations"), load_table(spark, data_dir, "sites")
-    sensors = stations.join(sites, "site_id", "left").select(
-        F.col("sensor_id").cast(T.LongType()), F.col("site_name").cast(T.StringType()).alias("location"))
-    return {"sensors": sensors, "readings": load_table(spark, data_dir, "temp_readings"),
-            "weather": load_table(spark, data_dir, "weather_daily")}
-
-
-def _day_rows(readings: DataFrame, sensors: DataFrame, weather: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Summary rows of the half-open date interval, without moving averages."""
-    in_range = readings.where((F.col("recorded_at") >= F.lit(dt.datetime.combine(start, dt.time())))
-                              & (F.col("recorded_at") < F.lit(dt.datetime.combine(end, dt.time()))))
-    once = in_range.dropDuplicates(["reading_id"])
-    located = once.join(sensors.where(F.col("location").isNotNull()), "sensor_id")
-    daily = daily_location_summary(located, keep_empty=True)
-    daily = attach_weather(daily, weather)
-    return daily.withColumn("quality_flag", quality_flag(F.col("max_temp")))
-
-
-def _with_moving_average(rows: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    exact = F.when(F.col("reading_count") > 0,
-                   F.col("temp_cents").cast(T.DecimalType(30, 0)) / F.col("reading_count") / F.lit(100))
-    w = Window.partitionBy("location").orderBy("date").rowsBetween(-2, 0)
-    ma = F.avg(exact.cast(T.DecimalType(30, 10))).over(w)
-    return rows.withColumn("moving_avg_3day", F.round(ma, 2).cast(T.DecimalType(5, 2)))
-
-
-def load_days(wh_: Warehouse, start: dt.date, end: dt.date, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load the half-open date interval [start, end) into the target; returns per-day gate rows.
-
-    Equivalent to one run per day in any order: the interval's partitions are replaced,
-    and every later row whose 3-row window reaches into the interval is refreshed.
-    """
-    spark = wh_.spark
-    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    fresh = (_day_rows(wh_.staged("readings"), wh_.staged("sensors"), wh_.staged("weather"), start, end)
-             .withColumnRenamed("__cents", "temp_cents")
-             .withColumn("reading_count", F.col("reading_count").cast("int"))
-             .withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz")))
-    columns = ["location", "avg_temp", "min_temp", "max_temp", "moving_avg_3day", "reading_count",
-               "weather_condition", "weather_avg_temp", "quality_flag", "created_at", "temp_cents", "date"]
-    exists = spark.catalog.tableExists(wh_.target)
-    if exists:
-        kept = spark.table(wh_.target).where((F.col("date") < F.lit(start)) | (F.col("date") >= F.lit(end)))
-        history = kept.unionByName(fresh.withColumn("moving_avg_3day", F.lit(None).cast(T.DecimalType(5, 2))))
-    else:
-        history = fresh.withColumn("moving_avg_3day", F.lit(None).cast(T.DecimalType(5, 2)))
-    recomputed = _with_moving_average(history).select(*columns)
-    # Rows to write: the interval, plus the next two rows of each location after it.
-    from pyspark.sql import Window
-    after = Window.partitionBy("location").orderBy("date")
-    later = (recomputed.where(F.col("date") >= F.lit(end)).withColumn("__k", F.row_number().over(after))
-             .where(F.col("__k") <= 2).select("date").distinct())
-    touched_dates = recomputed.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end))).select("date") \
-        .union(later).distinct()
-    # Summary rows are few per date (one per location), so each date partition is
-    # written by one task as one file instead of one file per task and date.
-    to_write = recomputed.join(touched_dates, "date", "left_semi").select(*columns).repartition("date")
-    if not exists:
-        to_write.write.partitionBy("date").saveAsTable(wh_.target)
-        return day_gates(wh_, start, end)
-    # The new rows are computed from the target itself, so they are staged before the
-    # target's partitions are replaced.
-    staged = f"{wh_.database}.load_{uuid.uuid4().hex[:12]}"
-    to_write.write.mode("overwrite").saveAsTable(staged)
-    overwrite_partitions(spark.table(staged).repartition("date"), wh_.target)
-    present = {r[0] for r in spark.table(staged).select("date").distinct().collect()}
-    emptied = [d for d in _dates(start, end) if d not in present]
-    if emptied:
-        specs = ", ".join(f"PARTITION (date='{d.isoformat()}')" for d in emptied)
-        spark.sql(f"ALTER TABLE {wh_.target} DROP IF EXISTS {specs}")
-    spark.sql(f"DROP TABLE {staged}")
-    return day_gates(wh_, start, end)
-
-
-def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days)]
-
-
-def day_gates(wh_: Warehouse, start: dt.date, end: dt.date) -> DataFrame:
-    """Per day of the interval: summary rows, rows without weather, ABNORMAL rows, and pass/alert flags."""
-    spark = wh_.spark
-    days = spark.createDataFrame([(d,) for d in _dates(start, end)], "date date")
-    rows = (spark.table(wh_.target).where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-            .groupBy("date").agg(F.count(F.lit(1)).alias("summary_rows"),
-                                 F.count_if(F.col("weather_condition").isNull()).alias("rows_without_weather"),
-                                 F.count_if(F.col("quality_flag") == "ABNORMAL").alias("abnormal_rows")))
-    out = days.join(rows, "date", "left").fillna(0, ["summary_rows", "rows_without_weather", "abnormal_rows"])
-    return out.select("date", "summary_rows", "rows_without_weather", "abnormal_rows",
-                      ((F.col("summary_rows") > 0) & (F.col("rows_without_weather") == 0)).alias("passed"),
-                      (F.col("abnormal_rows") > 0).alias("alert"))
-
-
-def run_incremental_load(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 1, 1),
-                         end: dt.date = dt.date(2024, 4, 1), daily: bool = False,
-                         wh_: Warehouse | None = None, strict: bool = False) -> tuple[Warehouse, DataFrame]:
-    """Stage the sources, then load [start, end) as one backfill or one run per day.
-
-    Returns the warehouse and the per-day gate rows. With ``strict`` a failed gate
-    raises ``LoadGateError`` (the rows are written first, as the daily job does).
-    """
-    wh_ = wh_ or Warehouse.create(spark, run_folder(spark, "warehouse"))
-    wh_.stage(staging_tables(spark, data_dir))
-    if daily:
-        gates = None
-        for d in _dates(start, end):
-            g = load_days(wh_, d, d + dt.timedelta(days=1))
-            gates = g if gates is None else gates.unionByName(g)
-    else:
-        gates = load_days(wh_, start, end)
-    gates = gates.cache()
-    metrics = summary_metrics(wh_.summary()).first()
-    log.info("warehouse target: %s", metrics.asDict() if metrics else None)
-    failed = [r["date"] for r in gates.where(~F.col("passed")).select("date").collect()]
-    if failed:
-        log.warning("load gate failed on %d day(s), first %s", len(failed), failed[:5])
-        if strict:
-            raise LoadGateError(f"load gate failed on {failed[:5]}")
-    return wh_, gates
-
-
-def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse target after loading 2024-01-01 to 2024-03-31 (one backfill, equal to daily runs)."""
-    wh_, _ = run_incremental_load(spark, data_dir)
-    return wh_.summary()
-
-
-def abnormal_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date of the loaded target: locations, ABNORMAL locations and whether to alert."""
-    wh_, _ = run_incremental_load(spark, data_dir)
-    return (wh_.summary().groupBy("date").agg(F.count(F.lit(1)).alias("locations"),
-                                               F.count_if(F.col("quality_flag") == "ABNORMAL").alias("abnormal_locations"))
-            .withColumn("alert", F.col("abnormal_locations") > 0))
-
-
-def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the three typed staging tables; fails when any of them is empty."""
-    wh_ = Warehouse.create(spark, run_folder(spark, "warehouse"))
-    result = wh_.stage(staging_tables(spark, data_dir))
-    empty = [r["table_name"] for r in result.where(~F.col("passed")).collect()]
-    if empty:
-        raise LoadGateError(f"empty staging tables: {empty}")
-    return result
-
-
-def load_gates(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
-    """Gate checks over the staging tables and the loaded target.
-
-    Returns the check rows; with ``enforce`` a failed check raises before anything is
-    published downstream.
-    """
-    wh_, _ = run_incremental_load(spark, data_dir)
-    counts = [("sensors_not_empty", wh_.staged("sensors")), ("readings_not_empty", wh_.staged("readings")),
-              ("weather_not_empty", wh_.staged("weather")), ("summary_not_empty", wh_.summary())]
-    parts = [df.agg(F.count(F.lit(1)).alias("observed")).select(F.lit(name).alias("check_name"), "observed",
-                                                               (F.col("observed") > 0).alias("passed"))
-             for name, df in counts]
-    missing = wh_.summary().agg(F.count_if(F.col("weather_condition").isNull()).alias("observed")).select(
-        F.lit("summary_rows_without_weather").alias("check_name"), "observed", (F.col("observed") == 0).alias("passed"))
-    out = parts[0]
-    for p in parts[1:] + [missing]:
-        out = out.unionByName(p)
-    if enforce:
-        failed = [r["check_name"] for r in out.where(~F.col("passed")).collect()]
-        if failed:
-            raise LoadGateError(f"load gates failed: {failed}")
-    return out
-
-
 # --- reconciliation -------------------------------------------------------------------
 
 def summary_days_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:

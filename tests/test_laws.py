@@ -1,6 +1,5 @@
-"""Properties the jobs promise across runs: daily loads equal one backfill in any order,
-a stream restarted part-way gives the same rows as one run, and archiving neither loses
-nor repeats documents."""
+"""Properties the jobs promise across runs: a stream restarted part-way gives the same rows
+as one run, and archiving neither loses nor repeats documents."""
 
 from __future__ import annotations
 
@@ -11,42 +10,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from plantlens.plans import warehouse as wh
 from plantlens.sources.docstore import DocumentStore
 from plantlens.sources.tables import load_table
 from plantlens.streaming import jobs as sj
 
-START, END = dt.date(2024, 1, 1), dt.date(2024, 1, 11)
-
-
-def summary_rows(w: wh.Warehouse):
-    return sorted(tuple(r) for r in w.summary().drop("created_at").collect())
-
-
-def test_daily_runs_equal_one_backfill(spark, tiny):
-    backfill, _ = wh.run_incremental_load(spark, tiny, START, END)
-    daily, gates = wh.run_incremental_load(spark, tiny, START, END, daily=True)
-    assert summary_rows(daily) == summary_rows(backfill)
-    assert gates.count() == (END - START).days
-
-
-def test_loading_a_later_interval_first_gives_the_same_target(spark, tiny, scratch_dir):
-    backfill, _ = wh.run_incremental_load(spark, tiny, START, END)
-    w = wh.Warehouse.create(spark, os.path.join(scratch_dir, "warehouse"))
-    w.stage(wh.staging_tables(spark, tiny))
-    middle = dt.date(2024, 1, 5)
-    wh.load_days(w, middle, END)
-    wh.load_days(w, START, middle)   # the moving averages of the later rows are refreshed
-    assert summary_rows(w) == summary_rows(backfill)
-
-
-def test_reloading_a_day_replaces_only_that_day(spark, tiny):
-    w, _ = wh.run_incremental_load(spark, tiny, START, END)
-    before = summary_rows(w)
-    wh.load_days(w, dt.date(2024, 1, 3), dt.date(2024, 1, 4))
-    assert summary_rows(w) == before
-
-
 def split_messages(data_dir: str, target: str):
     """Write the message table as two files under ``target``: earlier and later arrivals."""
     table = pq.read_table(os.path.join(data_dir, "sensor_messages.parquet"))
