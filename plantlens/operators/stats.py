@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plantlens.operators.totals import with_totals
+from plantlens.sources.snapshots import written_small
 
 # Bandwidths beyond which a Gaussian kernel term is exactly 0.0 in double precision
 # (exp(-40^2 / 2) = exp(-800) underflows below the smallest subnormal, about exp(-745)).
@@ -139,6 +140,7 @@ def box_statistics(df: DataFrame, col: str, by: str, k: float = 1.5) -> DataFram
                                F.count("x").alias("n"))
     q = q.select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = written_small(q, "box_quartiles")
     lo, hi = F.col("q1") - k * F.col("iqr"), F.col("q3") + k * F.col("iqr")
     fenced = values.join(q.select(by, lo.alias("lo"), hi.alias("hi")), by)
     whiskers = fenced.groupBy(by).agg(

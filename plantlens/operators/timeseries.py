@@ -81,9 +81,12 @@ def forward_fill(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order:
 
 
 def interpolate(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: list[str] | None = None,
-                block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool = True) -> DataFrame:
+                block_rows: int = seq.DEFAULT_BLOCK_ROWS, blocked: bool = True, hold: int = 0) -> DataFrame:
     """Linear interpolation by row position inside each series.
 
+    With ``hold``, a known value first fills that many missing rows after it, and the line
+    to the next known value starts at the last of them.
+
     A gap between known values at positions a and b takes v_a + (v_b - v_a)(i - a)/(b - a).
     Leading gaps stay null; trailing gaps take the last known value.
     """
@@ -98,10 +101,11 @@ def interpolate(df: DataFrame, cols: list[str], key: str = DEFAULT_KEY, order: l
     for c, p in points.items():
         a, b = F.col(f"{p}__a"), F.col(f"{p}__b")
         va, pa, vb, pb = a.getField("v"), a.getField("p"), b.getField("v"), b.getField("p")
-        between = va + (vb - va) * (F.col(seq.POS) - pa) / (pb - pa)
+        start = pa + F.lit(hold)
+        between = va + (vb - va) * (F.col(seq.POS) - start) / (pb - start)
         filled = (F.when(F.col(c).isNotNull(), F.col(c))
                   .when(a.isNull(), F.lit(None))
-                  .when(b.isNull(), va)
+                  .when(b.isNull() | (F.col(seq.POS) <= start), va)
                   .otherwise(between))
         out = out.withColumn(c, filled).drop(p, f"{p}__a", f"{p}__b")
     return seq.drop_internal(out)

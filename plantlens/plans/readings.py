@@ -26,6 +26,7 @@ from plantlens.operators.outliers import iqr_bounds, outlier_comparison, outlier
 from plantlens.plans.sql import MEASURES_SQL, mean_sql, micros_sql, rounded_sum_mean_sql, with_clean
 from plantlens.operators.totals import with_totals
 from plantlens.sources.schemas import MEASURES
+from plantlens.sources.snapshots import written_small
 from plantlens.sources.tables import load_table
 
 KEY = ["sensor_id", "timestamp"]
@@ -272,7 +273,7 @@ def sensor_stats_join(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = readings_clean(spark, data_dir)
     per_sensor = clean.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("reading_count"), round_half_away(ru.uptime_ratio(F.col("status"))).alias("uptime_ratio"))
-    return clean.select(*KEY).join(per_sensor, "sensor_id")
+    return clean.select(*KEY).join(written_small(per_sensor, "sensor_stats"), "sensor_id")
 
 
 SENSOR_STATS_JOIN_SQL = with_clean("""

@@ -23,6 +23,16 @@ def new_snapshot(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return publish_snapshot(df, run_folder(spark, job) + "/snapshot")
 
 
+def written_small(df: DataFrame, job: str) -> DataFrame:
+    """Write a small table, such as one value per group, and return a scan of it.
+
+    Spark then knows its real size when it is joined to a large one: it is broadcast while
+    that is allowed, and the large side is not shuffled by a key of which one value may
+    hold most rows.
+    """
+    return new_snapshot(df.sparkSession, df, job)
+
+
 def replace_table(df: DataFrame, folder: str) -> DataFrame:
     """Replace the whole table at ``folder`` with ``df`` and return the written rows."""
     df.write.mode("overwrite").parquet(folder)

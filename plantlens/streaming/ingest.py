@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantlens.functions.payload import computed_once, is_object, parse_objects, typed_field
+from plantlens.functions.payload import NUMBER, computed_once, is_a, parse_objects, typed_field
 from plantlens.session import run_folder
 from plantlens.sources.schemas import DEVICE_DOCS, DOC_PAYLOAD
 from plantlens.streaming.jobs import drain
@@ -34,7 +34,7 @@ def other_numbers(data: Column) -> Column:
     """Number fields of the payload that the store has no column for, by name."""
     known = [field.name for field in DOC_PAYLOAD.fields]
     entries = F.map_entries(F.try_variant_get(data, "$", "map<string, variant>"))
-    number = F.filter(entries, lambda x: ~x["key"].isin(known) & F.schema_of_variant(x["value"]).rlike(r"^(BIGINT|DOUBLE|DECIMAL.*)$"))
+    number = F.filter(entries, lambda x: ~x["key"].isin(known) & F.schema_of_variant(x["value"]).rlike(NUMBER))
     found = F.transform(number, lambda x: F.struct(x["key"].alias("name"), F.try_variant_get(x["value"], "$", "double").alias("value")))
     return F.coalesce(F.array_sort(found), F.array().cast(OTHER)).cast(OTHER)
 
@@ -52,7 +52,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     device = typed_field(whole, DEVICE_DOCS["device_id"])
     parsed = computed_once(parsed, {"__data": F.try_variant_get(whole, "$.data", "variant"), "device_id": device,
                                     "timestamp": F.when(device.isNotNull() & text & time.rlike(ISO_OFFSET), time.try_cast("timestamp"))})
-    data = F.when(is_object("__data"), F.col("__data"))
+    data = F.when(is_a("__data", "OBJECT"), F.col("__data"))
     fields = F.struct(*[typed_field(data, field) for field in DOC_PAYLOAD.fields])
     return computed_once(parsed, {
         "data": F.when(data.isNotNull(), fields), "other": other_numbers(data), "date": F.to_date("timestamp"),
