@@ -7,8 +7,9 @@ sorted, together with the reversed texts before them. In both orders equal trunc
 neighbours; a string occurs twice where the part before and the part after its anchor both
 agree with those of another place. Places with the same surroundings are compared once.
 
-Passages can also be given by their number of words. Then strings as short as so many words
-can be are looked for, and the words inside them are compared.
+Passages can also be given by their number of words. Then each word is replaced by ``WORD``
+bytes of its hash, and strings of so many of these are looked for in the same way. Texts
+with hardly any white space are searched by their bytes as well.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ship_by_value(__name__)
 
 LENGTH = 400
 GRAM = 100
+WORD = 4
 PLACE_BITS = 28
 SIEVE = 22
 BATCH = 1 << 21
@@ -47,11 +49,19 @@ def gram_hashes(raw: np.ndarray, gram: int) -> np.ndarray:
     return mixed((total[gram:] - total[:-gram]) * powers(pow(BASE, -1, 1 << 64), len(raw) - gram + 1))
 
 
-def anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text row, place and hash of the anchors of all strings of ``length`` bytes within one text."""
+def coded(texts: pa.Array) -> pa.Array:
+    """Each text as ``WORD`` bytes per word, equal for equal words in any case."""
+    words = Words(texts)
+    data = (words.hash >> np.uint64(64 - 8 * WORD)).astype("<u4")
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(words.first.astype(np.int64) * WORD), pa.py_buffer(data)])
+
+
+def anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text row, place and hash of the anchors of all strings of ``length`` bytes within one text, at multiples of ``step``."""
     if len(raw) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = gram_hashes(raw, gram)
+    hashes = gram_hashes(raw, gram)[::step]
+    offsets, length, gram = offsets // step, length // step, gram // step
     mask = np.uint64((1 << PLACE_BITS) - 1)
     least, span = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * span <= length - gram + 1:
@@ -68,23 +78,24 @@ def anchors(raw: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> tup
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     rows, at = map(np.concatenate, zip(*places))
-    return rows, at, hashes[at]
+    return rows, at * step, hashes[at]
 
 
 def digest(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-def anchor_hashes(docs: DataFrame, length: int, gram: int) -> DataFrame:
+def anchor_hashes(docs: DataFrame, length: int, gram: int, step: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH):
-            hashes = anchors(*text_bytes(batch.column("text")), length, gram)[2]
+            texts = batch.column("text") if step == 1 else coded(batch.column("text"))
+            hashes = anchors(*text_bytes(texts), length, gram, step)[2]
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["anchor"])
 
     return docs.select("text").mapInArrow(scan, "anchor long")
 
 
-def surroundings(docs: DataFrame, found: np.ndarray, length: int, gram: int) -> DataFrame:
+def surroundings(docs: DataFrame, found: np.ndarray, length: int, gram: int, step: int) -> DataFrame:
     """Every anchor that may occur again: its text, its place, and the bytes around it.
 
     A task writes equal surroundings out only once; later rows name them by ``context``.
@@ -93,8 +104,8 @@ def surroundings(docs: DataFrame, found: np.ndarray, length: int, gram: int) ->
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written: set[bytes] = set()
         for batch in small_batches(batches, "text", BATCH):
-            raw, offsets = text_bytes(batch.column("text"))
-            row, at, hashes = anchors(raw, offsets, length, gram)
+            raw, offsets = text_bytes(batch.column("text") if step == 1 else coded(batch.column("text")))
+            row, at, hashes = anchors(raw, offsets, length, gram, step)
             kept = passes(found, hashes)
             data, texts, rows = raw.tobytes(), {}, []
             for i, place, anchor in zip(row[kept].tolist(), at[kept].tolist(), hashes[kept].view(np.int64).tolist()):
@@ -122,7 +133,7 @@ def classes(order: np.ndarray, shared: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def covered(anchor: np.ndarray, before: list[bytes], after: list[bytes], counts: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+def covered(anchor: np.ndarray, before: list[bytes], after: list[bytes], counts: np.ndarray, length: int, gram: int, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """How far repeated strings reach before and after each anchor (0, 0: none does)."""
     left, right = np.zeros(len(anchor), np.int64), np.zeros(len(anchor), np.int64)
     sizes = np.array([[len(x), len(y)] for x, y in zip(before, after)], np.int64)
@@ -136,7 +147,7 @@ def covered(anchor: np.ndarray, before: list[bytes], after: list[bytes], counts:
         most[order] = np.maximum(shared, np.append(shared[1:], -1))
         longest.append(most)
     able = np.flatnonzero((longest[0] >= 0) & (longest[0] + longest[1] >= length - gram))
-    for reach in range(length - gram + 1) if len(able) else ():
+    for reach in range(0, length - gram + 1, step) if len(able) else ():
         pair = (classes(*sorted_before, reach)[able] << 32) | classes(*sorted_after, length - gram - reach)[able]
         order = np.argsort(pair)
         same = pair[order][1:] == pair[order][:-1]
@@ -162,12 +173,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str, rows: int) -> I
         yield pa.Table.from_batches(held)
 
 
-def repeated_reach(places: DataFrame, length: int, gram: int) -> DataFrame:
+def repeated_reach(places: DataFrame, length: int, gram: int, step: int) -> DataFrame:
     """Per context with a repeated string: how far such strings reach around the anchor."""
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "anchor", 20_000):
-            left, right = covered(rows["anchor"].to_numpy(), rows["before"].to_pylist(), rows["after"].to_pylist(), rows["n"].to_numpy(), length, gram)
+            left, right = covered(rows["anchor"].to_numpy(), rows["before"].to_pylist(), rows["after"].to_pylist(), rows["n"].to_numpy(), length, gram, step)
             hit = pa.array(right > 0)
             yield from pa.table({"context": rows["context"], "left": left, "right": right}).filter(hit).to_batches()
 
@@ -177,89 +188,79 @@ def repeated_reach(places: DataFrame, length: int, gram: int) -> DataFrame:
             .mapInArrow(reach, "context binary, left long, right long"))
 
 
-def repeated_spans(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """Per text (text_id): where strings of ``length`` bytes lie that also start elsewhere, sorted by start."""
-    again = anchor_hashes(docs, length, gram).groupBy("anchor").count().where("count > 1")
-    places = saved(surroundings(docs, sieve(again, "anchor", SIEVE), length, gram), "repeated-places")
-    reach = saved(repeated_reach(places, length, gram), "repeated-reach")
+def repeated_spans(docs: DataFrame, length: int, gram: int, step: int = 1) -> DataFrame:
+    """Per text (text_id): where strings of ``length`` bytes lie that also start elsewhere, sorted by start.
+
+    With a ``step`` of ``WORD``, places and lengths are those of coded texts.
+    """
+    again = anchor_hashes(docs, length, gram, step).groupBy("anchor").count().where("count > 1")
+    places = saved(surroundings(docs, sieve(again, "anchor", SIEVE), length, gram, step), "repeated-places")
+    reach = saved(repeated_reach(places, length, gram, step), "repeated-reach")
     return (places.select("text_id", "place", "context").join(reach, "context")
             .select("text_id", F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")).alias("span"))
             .groupBy("text_id").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
 
-def passages(text: bytes, spans: list[dict], words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and hash of all runs of ``words`` words inside ``spans``, and of ``LENGTH`` bytes with fewer words."""
-    raw = np.frombuffer(text, np.uint8)
-    inside = np.zeros(len(raw) + 1, np.int64)
-    for span in spans:
-        inside[span["start"]:span["end"]] = 1
-    inside = np.concatenate([[0], np.cumsum(inside)])
-    found = Words(pa.array([text], pa.binary()))
-    start, end = found.start[:max(0, len(found.start) - words + 1)], found.end[words - 1:]
-    byte = np.arange(max(0, len(raw) - LENGTH + 1))
-    few = byte[np.searchsorted(found.end, byte + LENGTH, side="right") - np.searchsorted(found.start, byte) < words]
-    start, end = np.concatenate([start, few]), np.concatenate([end, few + LENGTH])
-    kept = inside[end] - inside[start] == end - start
-    start, end = start[kept], end[kept]
-    total = sums_of_bytes(raw)
-    back = powers(pow(BASE, -1, 1 << 64), len(raw) + 1)[start]
-    return start, end, mixed((total[end] - total[start]) * back ^ (end - start).astype(np.uint64))
-
-
-def repeated_word_spans(docs: DataFrame, words: int) -> DataFrame:
-    """Per text (text_id): where passages of ``words`` words lie, or of ``LENGTH`` bytes, that also start elsewhere.
-
-    So many words have at least ``2 * words - 1`` bytes. All repeated strings of that size are
-    found first; only runs of words inside them are compared.
-    """
-    least = 2 * words - 1
-    likely = named_texts(docs).join(repeated_spans(docs, least, least // 2), "text_id").select("text_id", "bytes", "spans")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "bytes", BATCH):
-            for name, text, spans in zip(*(batch.column(c).to_pylist() for c in ("text_id", "bytes", "spans"))):
-                start, end, key = passages(text, spans, words)
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(key), pa.binary()), pa.array(start), pa.array(end), pa.array(key.view(np.int64))],
-                                                 ["text_id", "start", "end", "passage"])
-
-    found = saved(likely.mapInArrow(scan, "text_id binary, start long, end long, passage long"), "repeated-words")
-    again = found.groupBy("passage").count().where("count > 1").select("passage")
-    return found.join(again, "passage", "left_semi").groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-
-
-def named_texts(docs: DataFrame) -> DataFrame:
-    """The bytes of each text (null: none) and their digest: doc_id, bytes, text_id."""
+def named_texts(docs: DataFrame, step: int) -> DataFrame:
+    """The bytes of each text (null: none) and the digests by which spans are found: doc_id, bytes, text_id, coded_id."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             texts = batch.column("text").cast(pa.binary()).fill_null(b"")
             ids = pa.array([digest(x.as_buffer()) for x in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, ids], ["doc_id", "bytes", "text_id"])
+            by_words = ids if step == 1 else pa.array([digest(x.as_buffer()) for x in coded(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, ids, by_words], ["doc_id", "bytes", "text_id", "coded_id"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(name, f"doc_id {key}, bytes binary, text_id binary")
+    return docs.select("doc_id", "text").mapInArrow(name, f"doc_id {key}, bytes binary, text_id binary, coded_id binary")
+
+
+def with_few_words(docs: DataFrame, words: int) -> DataFrame:
+    """Texts in which fewer than ``words`` neighbouring words take ``LENGTH`` bytes somewhere."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH):
+            found = Words(batch.column("text"))
+            last = np.minimum(np.arange(len(found.start)) + words - 2, found.first[found.text + 1] - 1)
+            wide = found.text[found.end[last] - found.start >= LENGTH]
+            yield batch.take(pa.array(np.unique(wide)))
+
+    texts = docs.select("text")
+    return texts.mapInArrow(choose, texts.schema)
 
 
 def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """Remove from ``docs`` (doc_id, text) every byte inside a string of ``LENGTH`` bytes that also starts elsewhere.
 
-    With ``words``, passages of so many words go as well, however short they are.
+    With ``words``, passages of so many words go instead, whatever their case and white space,
+    and strings of ``LENGTH`` bytes only where these hold under a third as many words.
     All copies go, the first one too, and places in the same text count. Returns doc_id, the
     kept bytes, n_bytes, n_removed and n_spans. A null text is empty. Repeated rows are copies
     of each other. What is kept may end inside a character, as passages are strings of bytes.
     """
-    spans = repeated_word_spans(docs, words) if words else repeated_spans(docs, LENGTH, GRAM)
+    if words:
+        named = named_texts(docs, WORD).join(
+            repeated_spans(docs, words * WORD, words // 3 * WORD, WORD).select(F.col("text_id").alias("coded_id"), F.col("spans").alias("word_spans")), "coded_id", "left")
+        spans = saved(repeated_spans(with_few_words(docs, words // 3), LENGTH, GRAM), "repeated-unspaced")
+    else:
+        named = named_texts(docs, 1).withColumn("word_spans", F.lit(None).cast("array<struct<start: long, end: long>>"))
+        spans = repeated_spans(docs, LENGTH, GRAM)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "bytes"):
             rows = []
-            for text, spans in zip(batch.column("bytes").to_pylist(), batch.column("spans").to_pylist()):
+            for text, spans, by_words in zip(*(batch.column(c).to_pylist() for c in ("bytes", "spans", "word_spans"))):
+                places = [(span["start"], span["end"]) for span in spans or ()]
+                if by_words:
+                    found = Words(pa.array([text], pa.binary()))
+                    places += [(int(found.start[x["start"] // WORD]), int(found.end[x["end"] // WORD - 1])) for x in by_words]
+                    places.sort()
                 kept, at, runs = [], 0, 0
-                for span in spans or ():
-                    if span["start"] > at or not runs:
-                        kept.append(text[at:span["start"]])
+                for start, end in places:
+                    if start > at or not runs:
+                        kept.append(text[at:start])
                         runs += 1
-                    at = max(at, span["end"])
+                    at = max(at, end)
                 kept.append(text[at:])
                 whole = b"".join(kept)
                 rows.append((whole, len(text), len(text) - len(whole), runs))
@@ -267,7 +268,7 @@ def remove_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    return (named_texts(docs).join(spans, "text_id", "left").select("doc_id", "bytes", "spans")
+    return (named.join(spans, "text_id", "left").select("doc_id", "bytes", "spans", "word_spans")
             .mapInArrow(cut, f"doc_id {key}, kept binary, n_bytes long, n_removed long, n_spans long"))
 
 
