@@ -27,6 +27,8 @@ ship_by_value(__name__)
 
 COUNT_BITS = 18
 SHINGLE, PERCENT = 5, 80
+#: Bytes of text whose sets are held at once; they take some forty times as much memory.
+BATCH = 1 << 20
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             total += np.bincount(bucket(shingles(batch.column("text"), size)[1]), minlength=len(total))
         yield in_pieces(total)
 
@@ -79,7 +81,7 @@ def document_sets(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -
     """Per document: its set's size and id, and the shingles of its prefix with their id."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             sets = ordered_sets(batch.column("text"), size, ranks)
             prefixes = [x[:len(x) - -(-percent * len(x) // 100) + 1] for x in sets]
             yield pa.RecordBatch.from_arrays(
@@ -101,7 +103,7 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ranks:
     found = sieve(wanted.select(low.alias("low")), "low")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH):
             rows = [(set_id(x), x.tobytes()) for x in ordered_sets(batch.column("text"), size, ranks)]
             ids = np.array([int.from_bytes(name[:4]) for name, _ in rows], np.uint64)
             kept = [rows[i] for i in np.flatnonzero(passes(found, ids))]
