@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.shared import saved, small_batches, table
-from plantlens.llm.tokens import TextEncoder, read_definition, tokenizer_file
+from plantlens.llm.tokens import read_definition, text_encoder, tokenizer_file
 from plantlens.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -67,7 +67,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, size: int) -> DataFrame:
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(definition), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = text_encoder(definition), TaskContext.get().partitionId(), Counter()
         for batch in small_batches(batches, "text"):
             ids, starts = encoder.encode(batch.column("text").to_pylist())
             ids, rows = ids.astype("<u4"), []

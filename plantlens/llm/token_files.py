@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.shared import saved, small_batches, table
-from plantlens.llm.tokens import TextEncoder, read_definition, tokenizer_file
+from plantlens.llm.tokens import read_definition, text_encoder, tokenizer_file
 from plantlens.session import run_folder
 from plantlens.workers import ship_by_value
 
@@ -149,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     folder, definition = f"{run_folder(spark, 'token-files')}/shards", read_definition(tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, shard = TextEncoder(definition), None, TaskContext.get().partitionId()
+        encoder, writer, shard = text_encoder(definition), None, TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         path = f"{root}/{shard:06d}-{uuid.uuid4().hex}.ids"
         for batch in small_batches(batches, "text"):
