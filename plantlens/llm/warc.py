@@ -202,7 +202,9 @@ def read_archives(index: DataFrame, key_type: str = "long") -> DataFrame:
             types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array([row[c] for row in rows], t) for c, t in zip(columns, types)], columns)
 
-    by_archive = index.select("archive", "offset", "length").repartition("archive").sortWithinPartitions("archive", "offset")
+    # The index is small beside the archives it names, so its size must not set the number of tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_archive = index.select("archive", "offset", "length").repartition(tasks, "archive").sortWithinPartitions("archive", "offset")
     schema = "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
     return (by_archive.mapInArrow(read, schema)
             .withColumns({c: F.expr(f"try_cast({c} AS {key_type})") for c in ("page_id", "refers_to")}))
