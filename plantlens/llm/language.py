@@ -150,7 +150,7 @@ def train_on_documents(docs: DataFrame, language_rows: int = 200) -> Model | Non
     first = texts.join(texts.groupBy("lang").count(), "lang").where(likely)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
     chosen = first.withColumn("place", place).where(F.col("place") <= language_rows).select("lang", "hash")
-    rows = sorted(labelled.join(chosen, ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text")).collect())
+    rows = sorted(labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("hash", "lang").agg(F.min("text").alias("text")).collect())
     return train([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
