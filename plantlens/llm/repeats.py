@@ -34,7 +34,7 @@ GRAM = 100
 WORD = 4
 PLACE_BITS = 28
 SIEVE = 22
-BATCH = 1 << 21
+BATCH = 1 << 20
 
 
 def sums_of_bytes(raw: np.ndarray) -> np.ndarray:

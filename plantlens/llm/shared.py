@@ -30,8 +30,12 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of ``column`` hold about ``limit`` bytes each (one text at least)."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of ``column`` hold about ``limit`` bytes each (one text at least).
+
+    Arrays over the words of a text take many times its memory, and Spark keeps several idle
+    Python workers on each executor. So batches are small, and unused memory goes back at the end.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -40,6 +44,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 SIEVE_BITS = 20

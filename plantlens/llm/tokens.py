@@ -94,7 +94,7 @@ class TextEncoder:
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, definition: str, max_words: int = 600_000):
+    def __init__(self, definition: str, max_words: int = 300_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.max_words, self.words = max_words, WordIds(self.tokenizer)
