@@ -169,3 +169,21 @@ def resample(df: DataFrame, measures: list[str], key: str = DEFAULT_KEY, ts: str
     out = out.withColumn("reading_count", F.coalesce("reading_count", F.lit(0)).cast("long"))
     start = F.timestamp_micros(F.col("__bin")).cast("timestamp_ntz")
     return out.select(key, start.alias("bin_start"), *measures, "reading_count")
+
+
+def calendar_resample(df: DataFrame, measures: dict[str, Column], period: str, key: str = DEFAULT_KEY,
+                      ts: str = "timestamp") -> DataFrame:
+    """One row per series and calendar period ('week' from Monday, 'month', 'quarter' or 'year').
+
+    ``measures`` maps output columns to aggregates, one for each. Periods without rows
+    between a series' first and last are included, with nulls. Rows without a time are left
+    out. ``period_end`` is the period's last day.
+    """
+    step = {"week": "interval 7 days", "month": "interval 1 month", "quarter": "interval 3 months", "year": "interval 1 year"}[period]
+    start = F.to_date(F.date_trunc(period, ts)).alias("__start")
+    cells = df.where(F.col(ts).isNotNull()).groupBy(key, start).agg(*[value.alias(name) for name, value in measures.items()])
+    every = F.sequence(F.min("__start"), F.max("__start"), F.expr(step))
+    spine = cells.groupBy(key).agg(every.alias("__every")).select(key, F.explode("__every").alias("__start"))
+    # Each period has one row with values at most, so the maximum picks them out of the union.
+    out = cells.unionByName(spine, allowMissingColumns=True).groupBy(key, "__start").agg(*[F.max(name).alias(name) for name in measures])
+    return out.select(key, F.date_sub((F.col("__start") + F.expr(step)).cast("date"), 1).alias("period_end"), *measures)
