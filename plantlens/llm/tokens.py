@@ -13,7 +13,6 @@ import string
 from array import array
 
 import numpy as np
-import tokenizers
 from tokenizers import Tokenizer
 
 from plantlens.workers import ship_by_value
@@ -118,16 +117,3 @@ class TextEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = flat[np.repeat(starts[index] - ends[:-1], lengths) + np.arange(ends[-1])]
         return ids, ends[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])]
-
-
-def text_encoder(definition: str) -> TextEncoder:
-    """The encoder of this Python worker, which keeps the words of its earlier tasks.
-
-    Functions that travel with a task start with fresh globals, so the encoder is kept on the
-    tokenizers module, which a worker imports once.
-    """
-    held = vars(tokenizers).setdefault("_text_encoders", {})
-    if definition not in held:
-        held.clear()
-        held[definition] = TextEncoder(definition)
-    return held[definition]
