@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantlens.llm.components import connected
@@ -26,6 +26,7 @@ from plantlens.workers import ship_by_value
 ship_by_value(__name__)
 
 COUNT_BITS = 18
+OUTLINE_BITS = 512
 SHINGLE, PERCENT = 5, 80
 
 
@@ -75,8 +76,17 @@ def set_id(numbers: np.ndarray) -> bytes:
     return hashlib.blake2b(numbers.tobytes(), digest_size=16).digest()
 
 
+def outline(numbers: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of OUTLINE_BITS places, packed into integers.
+
+    Two outlines differ at no more places than their sets have shingles apart.
+    """
+    odd = np.bincount((numbers & np.uint64(OUTLINE_BITS - 1)).astype(np.int64), minlength=OUTLINE_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def document_sets(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: its set's size and id, and the shingles of its prefix with their id."""
+    """Per document: its set's size, id and outline, and the shingles of its prefix with their id."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -85,12 +95,13 @@ def document_sets(docs: DataFrame, size: int, percent: int, ranks: np.ndarray) -
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(set_id, sets), pa.binary()),
                  pa.array(map(set_id, prefixes), pa.binary()),
-                 lists(np.concatenate(prefixes), np.cumsum([0, *map(len, prefixes)]))],
-                ["doc_id", "n", "node", "prefix_id", "prefix"])
+                 lists(np.concatenate(prefixes), np.cumsum([0, *map(len, prefixes)])),
+                 lists(np.concatenate([outline(x) for x in sets]), np.arange(len(sets) + 1) * (OUTLINE_BITS // 64))],
+                ["doc_id", "n", "node", "prefix_id", "prefix", "outline"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {key}, n long, node binary, prefix_id binary, prefix array<long>")
+        describe, f"doc_id {key}, n long, node binary, prefix_id binary, prefix array<long>, outline array<long>")
 
 
 def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ranks: np.ndarray) -> DataFrame:
@@ -123,42 +134,53 @@ def verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int, ranks:
 
 
 def neighbour_pairs(sets: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """A chain through the sets of each group, and for each group the smaller one it shares most shingles with.
+    """A chain through the sets of each group, and for each group the hub it shares most shingles with.
 
-    Groups with next to nothing in common are left to the full comparison.
+    The hub of a shingle is the group of about that size with the fewest rarer shingles of its
+    own. Edited copies of one text differ more from each other than from the least edited one,
+    so hubs connect most of them. Groups with next to nothing in common are left to the full comparison.
     """
     inside = Window.partitionBy("n", "prefix_id").orderBy("node")
     chain = sets.select(F.col("node").alias("a"), F.lag("node").over(inside).alias("b")).where("b is not null")
-    near = Window.partitionBy("token", F.floor(F.log(F.col("n")) * 4)).orderBy("n", "group")
-    shared = (tokens.select(F.col("group").alias("a"), F.lag("group").over(near).alias("b"), "n", F.lag("n").over(near).alias("m"))
-              .where(F.col("b").isNotNull() & (100 * F.col("m") >= percent * F.col("n")))
+    sized = tokens.withColumn("about", F.floor(F.log("n") * 4))
+    hubs = sized.groupBy("token", "about").agg(F.min(F.struct("place", "group", "n")).alias("hub"), F.count("*").alias("groups"))
+    shared = (sized.join(hubs.where("groups > 1").drop("groups"), ["token", "about"])
+              .select(F.col("group").alias("a"), F.col("hub.group").alias("b"), "n", F.col("hub.n").alias("m"))
+              .where((F.col("a") != F.col("b")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
               .groupBy("a", "b").agg(F.count("*").alias("count"), F.first("n").alias("n")).where("50 * count >= n"))
     return chain.unionByName(shared.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
 
 
+def shared_by_similar(n: str, m: str, percent: int) -> Column:
+    """The fewest shingles that sets of these sizes have in common when they reach the threshold."""
+    return F.ceil(F.lit(percent) * (F.col(n) + F.col(m)) / (100 + percent))
+
+
 def remaining_pairs(sets: DataFrame, tokens: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Every pair that may reach the threshold and is not yet connected.
 
-    Beyond the shorter-reaching prefix, at most the rest of that set can be shared. So the
-    number of shared prefix shingles bounds what two sets have in common.
+    Shingles before a shared one are in one set only, or were counted before. So the places of
+    the shared shingles bound what two sets have in common, and late ones need no comparison.
     """
     labelled = (sets.join(found, "node", "left")
-                .select("group", "node", F.coalesce("low", "node").alias("label")))
+                .select("group", "node", F.coalesce("low", "node").alias("label"), "n", "outline"))
     labelled = saved(labelled, "near-duplicate-labels")
     rows = tokens.join(labelled.select("group", "label").distinct(), "group")
     open_tokens = rows.groupBy("token").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("token")
     rows = saved(rows.join(open_tokens, "token", "left_semi"), "near-duplicate-tokens")
     x, y = rows.alias("x"), rows.alias("y")
-    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-    most = F.count("*") + F.max(F.ceil(F.lit(percent) * large / 100)) - 1
-    groups = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & (100 * small >= percent * large))
+    needed = shared_by_similar("x.n", "y.n", percent)
+    rest = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    groups = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label")) & (rest >= needed))
               .groupBy(F.col("x.group").alias("g"), F.col("x.label").alias("k"), F.col("y.group").alias("h"), F.col("y.label").alias("l"))
-              .agg(most.alias("most"), F.max(F.col("x.n") + F.col("y.n")).alias("both"))
-              .where((100 + percent) * F.col("most") >= percent * F.col("both")).drop("most", "both"))
-    members = labelled.select(F.col("group").alias("g"), F.col("label").alias("k"), F.col("node").alias("a"))
-    return (groups.join(members, ["g", "k"])
-            .join(members.select(F.col("g").alias("h"), F.col("k").alias("l"), F.col("a").alias("b")), ["h", "l"])
-            .select("a", "b"))
+              .agg((F.count("*") + F.min(rest) - 1).alias("most"), F.max(needed).alias("needed"))
+              .where("most >= needed").drop("most", "needed"))
+    one, two = (labelled.select(F.col("group").alias(g), F.col("label").alias(k), F.struct("node", "n", "outline").alias(name))
+                for g, k, name in (("g", "k", "one"), ("h", "l", "two")))
+    apart = F.aggregate(F.zip_with("one.outline", "two.outline", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda p, q: p + q)
+    return (groups.join(one, ["g", "k"]).join(two, ["h", "l"])
+            .where(apart <= F.col("one.n") + F.col("two.n") - 2 * shared_by_similar("one.n", "two.n", percent))
+            .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -173,11 +195,11 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE, percent: int = P
     ranks = np.minimum(np.log2(counts / max(1.0, np.median(counts)) + 1) * 16, 255).astype(np.uint64)
     described = saved(document_sets(docs, size, percent, ranks), "near-duplicates")
     filled = described.where("n > 0")
-    distinct = (filled.groupBy("node").agg(F.first("n").alias("n"), F.first("prefix_id").alias("prefix_id")))
+    distinct = (filled.groupBy("node").agg(F.first("n").alias("n"), F.first("prefix_id").alias("prefix_id"), F.first("outline").alias("outline")))
     groups = filled.groupBy("n", "prefix_id").agg(F.min("node").alias("group"), F.first("prefix").alias("prefix"))
     groups = saved(groups, "near-duplicate-groups")
     sets = saved(distinct.join(groups.drop("prefix"), ["n", "prefix_id"]), "near-duplicate-members")
-    tokens = groups.select("group", "n", F.explode("prefix").alias("token"))
+    tokens = groups.select("group", "n", F.posexplode("prefix").alias("place", "token"))
     links = verified(docs, neighbour_pairs(sets, tokens, percent), size, percent, ranks)
     more = verified(docs, remaining_pairs(sets, tokens, connected(links), percent), size, percent, ranks)
     found = connected(links.unionByName(more))
