@@ -9,8 +9,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantlens.operators import timeseries as ts
+from plantlens.operators.impute import imputation_histograms
 from plantlens.plans import configured_etl as ce
 from plantlens.plans import specs
 from plantlens.plans.readings import readings_clean
@@ -101,3 +103,25 @@ def test_newest_specification_decides(spark, scratch_dir):
     spark.createDataFrame(readings, SENSOR_READINGS).write.parquet(os.path.join(scratch_dir, "sensor_readings.parquet"))
     found = sorted(map(tuple, specs.spec_compliance(spark, scratch_dir).collect()))
     assert found == [("a", dt.date(2024, 2, 1), 5, 1, None, None), ("b", None, 5, 2, None, None), ("c", None, 5, None, 2, None), ("d", None, 5, None, None, None)]
+
+
+def test_histograms_before_and_after_filling(spark):
+    before = [(0.0, 1.0, 5.0, None), (None, 2.0, 5.0, None), (10.0, 3.0, None, None), (float("inf"), 4.0, None, None), (9.5, 5.0, 5.0, None)]
+    after = [(0.0, 1.0, 5.0, 1.0), (0.0, 2.0, 5.0, 1.0), (10.0, 3.0, 5.0, 1.0), (float("inf"), 4.0, 9.0, 1.0), (9.5, 5.0, 5.0, 1.0)]
+    schema = "gaps double, whole double, constant double, absent double"
+    found = imputation_histograms(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), schema.split()[::2], 20).collect()
+    assert len(found) == 40 and {row["column_name"] for row in found} == {"gaps", "constant"}
+    filled = {tuple(row) for row in found if row["count_after"]}
+    assert filled == {("gaps", 0, 0.0, 0.5, 1, 2), ("gaps", 19, 9.5, 10.0, 2, 2),
+                      ("constant", 10, 5.0, 5.05, 3, 4), ("constant", 19, 5.45, 5.5, 0, 1)}
+
+
+def test_histograms_count_all_readings(spark, tiny):
+    """Each measure's bins hold every value before filling and no fewer after."""
+    clean = readings_clean(spark, tiny)
+    found = ce.filling_histograms(spark, tiny).collect()
+    assert found and all(row["count_after"] >= row["count_before"] for row in found)
+    for name in {row["column_name"] for row in found}:
+        rows = [row for row in found if row["column_name"] == name]
+        assert [row["bin_index"] for row in sorted(rows, key=lambda row: row["bin_start"])] == list(range(20))
+        assert sum(row["count_before"] for row in rows) == clean.where(F.col(name).isNotNull()).count()
