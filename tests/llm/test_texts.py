@@ -100,18 +100,39 @@ def test_benchmark_passages(spark, docs, rows):
     same(decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect(), expected)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+def expected_groups(rows, size, percent):
+    """Number of shingles and smallest linked id of every row, by comparing all pairs."""
     sets = []
     for _, text, *_ in rows:
         words = SPACED.findall(lower(text))
-        sets.append({tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if x == group[i] else x for x in group]
     first = {g: min(row[0] for row, x in zip(rows, group) if x == g) for g in group}
-    same(near_duplicates.near_duplicate_groups(docs, 4, 85).collect(), [(row[0], len(s), first[g]) for row, s, g in zip(rows, sets, group)])
+    return [(row[0], len(s), first[g]) for row, s, g in zip(rows, sets, group)]
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    same(near_duplicates.near_duplicate_groups(docs, 4, 85).collect(), expected_groups(rows, 4, 85))
+
+
+def test_edited_copies_around_the_threshold(spark):
+    """Made-up copies of three texts with one to six words changed or cut off: some pairs just reach the threshold, some just miss it."""
+    rng = random.Random(8)
+    rows = []
+    for length in (60, 150, 152):
+        text = [f"word{rng.randrange(900)}" for _ in range(length)]
+        for _ in range(50):
+            copy = text[:length - rng.randrange(12)]
+            for _ in range(rng.randint(1, 6)):
+                copy[rng.randrange(len(copy))] = f"new{rng.randrange(10 ** 6)}"
+            rows.append((len(rows), " ".join(copy)))
+    expected = expected_groups(rows, 5, 80)
+    assert 10 < len({row[2] for row in expected}) < 140
+    same(near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect(), expected)
 
 
 def test_one_document_stays_of_each_group_whatever_the_ids(spark):
