@@ -26,7 +26,7 @@ from plantlens.operators.outliers import iqr_bounds, outlier_comparison, outlier
 from plantlens.plans.sql import MEASURES_SQL, mean_sql, micros_sql, rounded_sum_mean_sql, with_clean
 from plantlens.operators.totals import with_totals
 from plantlens.sources.schemas import MEASURES
-from plantlens.sources.snapshots import written_small
+from plantlens.sources.snapshots import new_snapshot, written_small
 from plantlens.sources.tables import load_table
 
 KEY = ["sensor_id", "timestamp"]
@@ -41,6 +41,11 @@ def readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(raw_readings(spark, data_dir))
 
 
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned readings, written for computations that read them several times."""
+    return new_snapshot(spark, readings_clean(spark, data_dir), "readings_clean")
+
+
 READINGS_CLEAN_SQL = with_clean("SELECT * FROM clean")
 
 
@@ -369,7 +374,7 @@ def outlier_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ordered, per sensor ----------------------------------------------------------
 
 def rolling_mean(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
-    out = ts.rolling_mean(readings_clean(spark, data_dir),
+    out = ts.rolling_mean(stored_clean(spark, data_dir),
                           {"temperature_celsius": "temperature_rolling_24", "humidity_percent": "humidity_rolling_24"}, n)
     return out.select(*KEY, "temperature_rolling_24", "humidity_rolling_24")
 
@@ -381,7 +386,7 @@ FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 2
 
 
 def centered_trend(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
-    out = ts.centered_trend(readings_clean(spark, data_dir), "temperature_celsius", "temperature_trend", n)
+    out = ts.centered_trend(stored_clean(spark, data_dir), "temperature_celsius", "temperature_trend", n)
     return out.select(*KEY, "temperature_trend")
 
 
@@ -392,7 +397,7 @@ FROM clean WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp ROWS BETWEEN 1
 
 
 def flatline_flags(spark: SparkSession, data_dir: str, min_repeats: int = 6) -> DataFrame:
-    out = ts.flag_flatlines(readings_clean(spark, data_dir), "temperature_celsius", min_repeats)
+    out = ts.flag_flatlines(stored_clean(spark, data_dir), "temperature_celsius", min_repeats)
     return out.select(*KEY, "maintenance_flag")
 
 
@@ -405,7 +410,7 @@ SELECT sensor_id, timestamp, rep AND (count(*) FILTER (WHERE rep) OVER (PARTITIO
 
 
 def replay_monitor(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    out = ts.replay_monitor(readings_clean(spark, data_dir), n)
+    out = ts.replay_monitor(stored_clean(spark, data_dir), n)
     return out.select(*KEY, "avg_temperature", "avg_humidity", "avg_pressure", "window_size", "alerts")
 
 
@@ -427,7 +432,7 @@ FROM sums""")
 
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.forward_fill(readings_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
+    return ts.forward_fill(stored_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
 
 
 FORWARD_FILL_SQL = with_clean(
@@ -437,7 +442,7 @@ FORWARD_FILL_SQL = with_clean(
 
 
 def interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ts.interpolate(readings_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
+    return ts.interpolate(stored_clean(spark, data_dir), MEASURES).select(*KEY, *MEASURES)
 
 
 def fill_group_mean_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +469,7 @@ SELECT sensor_id, timestamp, coalesce(status, 'active') AS status,
 
 
 def impute_cascade_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return impute_cascade(readings_clean(spark, data_dir), MEASURES).select(*READING_COLUMNS)
+    return impute_cascade(stored_clean(spark, data_dir), MEASURES).select(*READING_COLUMNS)
 
 
 def resample_readings(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
@@ -485,7 +490,7 @@ FROM spine s LEFT JOIN cells c ON c.sensor_id = s.sensor_id AND c.bin_start = s.
 
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor: rows, uptime, flatline rows, IQR outlier rows, missing temperatures, out-of-range rows."""
-    clean = readings_clean(spark, data_dir)
+    clean = stored_clean(spark, data_dir)
     flagged = ts.flag_flatlines(clean, "temperature_celsius")
     bounds = iqr_bounds(clean, "temperature_celsius").select("lower_bound", "upper_bound")
     t = F.col("temperature_celsius")

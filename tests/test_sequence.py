@@ -126,3 +126,15 @@ def test_cascade_follows_the_order_of_steps(spark):
     df = spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double")
     assert by_time(impute_cascade(df, ["v"], steps=("interpolate", "forward_fill")), "v") == [1.0, 2.0, 3.0]
     assert by_time(impute_cascade(df, ["v"], steps=("forward_fill", "interpolate")), "v") == [1.0, 1.0, 3.0]
+
+
+@pytest.mark.parametrize("block_rows", [4, 1_000_000])
+def test_filling_gaps_shuffles_the_rows_once(spark, scratch_dir, block_rows):
+    """With one long series beside short ones, and with short ones only."""
+    rows = [(T0 + dt.timedelta(hours=i), s, float(i) if i % 7 == 3 else None) for s, n in (("long", 40), ("a", 1), ("b", 1)) for i in range(n)]
+    spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double").write.parquet(f"{scratch_dir}/rows")
+    df = spark.read.parquet(f"{scratch_dir}/rows")
+    for fill in (ts.forward_fill, ts.interpolate):
+        out = fill(df, ["v"], block_rows=block_rows)
+        assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(repr, out.collect())) == sorted(map(repr, fill(df, ["v"], blocked=False).collect()))
