@@ -169,3 +169,9 @@ def test_replicate_spreads_large_counts(spark):
     df = spark.createDataFrame([("x", 7), ("y", 0), ("z", 1)], "name string, n long")
     out = q.replicate(df, "n", chunk=3).drop("n").groupBy("name").count()
     assert sorted(map(tuple, out.collect())) == [("x", 7), ("z", 1)]
+
+
+def test_distinct_rows_are_counted_after_a_shuffle(spark):
+    """No task gathers the distinct rows of a whole file split."""
+    plan = q.quality_scores(validation_frame(spark)).select("uniqueness")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
