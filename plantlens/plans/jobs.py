@@ -16,6 +16,7 @@ from plantlens.operators import rollups as ru
 from plantlens.operators import stats as st
 from plantlens.operators.cleaning import READING_COLUMNS, drop_exact_duplicates, nan_as_null, normalize_categories, union_by_name
 from plantlens.operators.impute import impute_cascade
+from plantlens.operators.sequence import DEFAULT_BLOCK_ROWS, SLICE, long_series, with_slices
 from plantlens.session import run_folder
 from plantlens.sources.files import write_table
 from plantlens.sources.schemas import MEASURES
@@ -244,17 +245,22 @@ def reading_messages(clean: DataFrame) -> DataFrame:
                         "timestamp")
 
 
-def publish_messages(messages: DataFrame, path: str, partitions: int = 8) -> None:
-    """Write keyed messages like a topic: one partition per key hash, each in timestamp order."""
+def publish_messages(messages: DataFrame, path: str, partitions: int = 8, block_rows: int = DEFAULT_BLOCK_ROWS) -> None:
+    """Write keyed messages like a topic: one partition per key hash, each key in timestamp order.
+
+    The tasks that write a partition grow in number with the messages. A key's messages are
+    in one file, or, if they are very many, in files whose names follow their order.
+    """
     part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    (messages.withColumn("topic_partition", part).repartition(partitions, "topic_partition")
-     .sortWithinPartitions("topic_partition", "key", "timestamp")
+    cut = with_slices(messages, long_series(messages, "key", ["timestamp"], block_rows), "key", ["timestamp"])
+    (cut.withColumn("topic_partition", part).repartitionByRange("topic_partition", "key", SLICE)
+     .sortWithinPartitions("topic_partition", "key", "timestamp").drop(SLICE)
      .write.partitionBy("topic_partition").parquet(path))
 
 
 def stream_publish(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
-    from plantlens.plans.readings import readings_clean
+    from plantlens.plans.readings import stored_clean
     path = run_folder(spark, "stream_publish") + "/topic"
-    publish_messages(reading_messages(readings_clean(spark, data_dir)), path, partitions)
+    publish_messages(reading_messages(stored_clean(spark, data_dir)), path, partitions)
     return spark.read.parquet(path).select("key", "value")
 
