@@ -10,6 +10,7 @@ from plantlens.operators import impute as im
 from plantlens.operators import outliers as ol
 from plantlens.operators import quality as q
 from plantlens.operators import stats as st
+from plantlens.operators.cleaning import clean_readings
 
 VALIDATION_SCHEMA = ("timestamp timestamp_ntz, sensor_id string, location string, temperature_celsius double, "
                      "humidity_percent double, pressure_hpa double, air_quality_aqi double, status string")
@@ -175,3 +176,12 @@ def test_distinct_rows_are_counted_after_a_shuffle(spark):
     """No task gathers the distinct rows of a whole file split."""
     plan = q.quality_scores(validation_frame(spark)).select("uniqueness")._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_repeated_readings_are_dropped_after_a_shuffle(spark):
+    """Repeats go once cleaned, null equal to null, and no task gathers the readings of a whole file split."""
+    once = validation_frame(spark).withColumn("status", F.lit(None).cast("string"))
+    clean = clean_readings(once.unionByName(once.withColumn("location", F.lit(" hall "))))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_COL" in plan
+    assert sorted(row["sensor_id"] for row in clean.collect()) == ["s0", "s1", "s2", "s3", "s4"]
