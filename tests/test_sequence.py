@@ -138,3 +138,13 @@ def test_filling_gaps_shuffles_the_rows_once(spark, scratch_dir, block_rows):
         out = fill(df, ["v"], block_rows=block_rows)
         assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
         assert sorted(map(repr, out.collect())) == sorted(map(repr, fill(df, ["v"], blocked=False).collect()))
+
+
+@pytest.mark.parametrize("fill, sorts", [(ts.forward_fill, 1), (ts.interpolate, 2)])
+def test_filling_gaps_sorts_the_rows_once_for_each_direction(spark, scratch_dir, fill, sorts):
+    """A sort that does not fit in memory is written to disk, so each one counts."""
+    rows = [(T0 + dt.timedelta(hours=i), s, float(i) if i % 3 == 1 else None) for s in ("a", "b") for i in range(6)]
+    spark.createDataFrame(rows, "timestamp timestamp_ntz, sensor_id string, v double").write.parquet(f"{scratch_dir}/rows")
+    out = fill(spark.read.parquet(f"{scratch_dir}/rows"), ["v"])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == sorts
