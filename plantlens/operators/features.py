@@ -71,8 +71,12 @@ def weather_condition(high, low, humidity):
 
 def derive_features(df: DataFrame, formula: str = "full", hazardous: bool = True) -> DataFrame:
     """All derived features of the batch job in one projection."""
-    out = calendar_features(df)
-    out = temperature_units(out)
+    return measure_features(calendar_features(df), formula, hazardous)
+
+
+def measure_features(df: DataFrame, formula: str = "full", hazardous: bool = True) -> DataFrame:
+    """The derived features that depend on measures, and so on whether gaps were filled before."""
+    out = temperature_units(df)
     out = heat_index(out, formula=formula)
     out = aqi_category(out, hazardous=hazardous)
     return comfort_index(out)

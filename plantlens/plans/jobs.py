@@ -89,7 +89,7 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
 
     df = clean
     if cfg.derive_features:
-        df = feat.derive_features(df, formula=cfg.heat_index_formula)
+        df = feat.measure_features(df, formula=cfg.heat_index_formula)
         steps.append("derive_features")
     fill_cols = [c for c, t in df.dtypes if t == "double"
                  and any(k in c for k in ("temperature", "humidity", "pressure", "aqi"))]
@@ -103,6 +103,9 @@ def run_sensor_etl(spark: SparkSession, data_dir: str, config: EtlConfig | None
         before = df.agg(*missing).first()
         df = impute_cascade(df, fill_cols)
         steps.append("fill_missing")
+    if cfg.derive_features:
+        # Filling leaves times as they are, so their features need not be shuffled with the rows.
+        df = feat.calendar_features(df).select(*feat.derive_features(clean).columns)
     if cfg.scale:
         df = feat.minmax_normalize(df, MEASURES, bounds_from=unfilled)
         steps.append("scale")
