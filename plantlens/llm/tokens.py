@@ -21,6 +21,7 @@ ship_by_value(__name__)
 
 END_ID = 0
 WORD_START = re.compile(r" (?=\S)")
+LOOSE_SPACE = re.compile(r" (?!\S)")
 MARKS = string.punctuation.replace("'", "")
 PIECE = re.compile(rf"[{re.escape(MARKS)}]+|\n|[^{re.escape(MARKS)}\n]+")
 END = ""  # no word is empty
@@ -79,7 +80,8 @@ class WordIds(dict):
         first, *rest = PIECE.findall(word)
         if "\n\n" in word or word[-1] == "\n" or not all(x.isalpha() or x[0] in MARKS or x == "\n" for x in (first, *rest)):
             return self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        ids = self.of_piece(" " + first)
+        known = self.get(first)
+        ids = self.of_piece(" " + first) if known is None else self.ids[self.starts[known]:self.starts[known + 1]].tolist()
         for piece in rest:
             if piece not in self.pieces:
                 self.pieces[piece] = self.of_piece(piece)
@@ -87,6 +89,11 @@ class WordIds(dict):
         return ids
 
 
+def split_words(text: str) -> list[str]:
+    """Cut ``text`` at each space before a visible character; if all spaces are such, the plain split is much faster."""
+    return WORD_START.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+
+
 class TextEncoder:
     """Encodes lists of texts; keeps the ids of at most about ``max_words`` words between calls.
 
@@ -104,7 +111,7 @@ class TextEncoder:
             self.words = WordIds(self.tokenizer)
         rows, counts = array("q"), []
         for text in texts:
-            first, *rest = WORD_START.split(text or "")
+            first, *rest = split_words(text or "")
             before = len(rows)
             if first:
                 rows.append(self.words[(first,)])

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from plantlens.llm import chat, decontamination, language, mixing, near_duplicates, packing, quality, repeats, token_files, warc
 from plantlens.llm.suffixes import common_length, deep_shallow_sort
-from plantlens.llm.tokens import tokenizer_file
+from plantlens.llm.tokens import TextEncoder, tokenizer_file
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -62,6 +62,16 @@ def test_token_files_round_trip(spark, docs, rows):
     same(token_files.read_token_files(token_files.write_token_files(docs, tokenizer_file())).collect(), expected)
 
 
+def test_any_spacing_is_encoded_as_by_the_tokenizer():
+    """Made-up texts: loose spaces next to texts of single ones, and words seen before with other marks."""
+    texts = ["Hi, Hi Hi. (Hi) é, é ê,é", "", " ", "  a", "a  b ", " a\n b \n c", "a \t b", "\n a,\nb a", "a\u00a0 \u00a0b Hi!"]
+    with open(tokenizer_file()) as file:
+        definition = file.read()
+    tokenizer = Tokenizer.from_str(definition)
+    ids, starts = TextEncoder(definition).encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [tokenizer.encode(x, add_special_tokens=False).ids + [0] for x in texts]
+
+
 def test_blocks_keep_outliers():
     ids = np.random.default_rng(1).integers(0, 50, 5000).astype(np.uint32)
     ids[::97] = 4_000_000_000
